@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 100_000
 
 
-def expand_copies(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def expand_copies(
+    df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK, index_col: str | None = None
+) -> DataFrame:
     """One output row per unit of ``count_col`` (rows with a count <= 0 vanish).
 
+    With ``index_col`` each copy also carries its number, 1 to the count.
+
     Rows whose count fits in one chunk are expanded in place. Larger counts
     are first cut into chunk rows, redistributed by chunk, and expanded there,
     so no task emits more than ``chunk`` copies of one row.
@@ -28,6 +32,8 @@ def expand_copies(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) ->
     small = positive.where(n <= chunk).select(
         *cols, F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long"))).alias("_copy")
     )
+    if index_col:
+        small = small.withColumn(index_col, F.col("_copy"))
 
     chunk_lit = F.lit(chunk).cast("long")
     large = (
@@ -47,6 +53,9 @@ def expand_copies(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) ->
                     F.least(chunk_lit, F.col("_n") - F.col("_chunk") * chunk_lit),
                 )
             ).alias("_copy"),
+            "_chunk",
         )
     )
-    return small.unionByName(large).drop("_copy")
+    if index_col:
+        large = large.withColumn(index_col, F.col("_chunk") * chunk_lit + F.col("_copy"))
+    return small.unionByName(large.drop("_chunk")).drop("_copy")

@@ -46,3 +46,28 @@ def highest_mean(stats: DataFrame, key: str, k: int, mean: str = "avg", tie: flo
     digits = len(str(int(round(1 / tie)))) - 1
     order = [F.round(F.col(mean), digits).desc(), F.col("n").desc(), F.col(key).asc_nulls_last()]
     return top_k(stats, order, k)
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order`` (which must end in a unique key) without a single-task sort.
+
+    Rows are range-partitioned on the order, each range is counted, the
+    running offsets of the (few) ranges are summed, and rows are numbered
+    inside their own range: rank = offset of the range + position in it.
+    """
+    from ratinglab.session import materialize
+
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("_range", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_range").orderBy(*order)
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(name, F.col("_offset") + F.row_number().over(inside))
+        .drop("_range", "_offset")
+    )
