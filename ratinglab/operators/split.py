@@ -4,23 +4,28 @@ The holdout is exact and independent of partitioning: in each rating stratum
 the ``ceil(p·n)`` rows with the smallest md5 digest of ``'<seed>:user:movie'``
 are held out. Ranking a whole stratum would need one sorted task per stratum,
 so instead the k-th smallest digest of each stratum is found by counting
-digest prefixes: a first pass counts 4-hex-digit prefixes, a second pass
-counts 8-hex-digit prefixes inside the one boundary prefix of each stratum,
-and only the handful of rows in the final boundary prefix are ranked. A row
-is then held out when its digest is at most its stratum's threshold, a map-only
-projection against a table of at most four rows.
+digest prefixes: a first pass counts 3-hex-digit prefixes, the next passes
+count 3 more digits inside the one boundary prefix of each stratum (at most
+4096 counts per stratum each time), and only the rows of the final boundary
+prefix, about n / 16^9, are ranked. A row is then held out when its digest
+is at most its stratum's threshold, a map-only projection.
 """
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions import hex_digest
+from ratinglab.session import materialize
 
 KEY = ["user_id", "movie_id"]
 QUANTILE_PROBS = [0.25, 0.5, 0.75]
-PREFIX_LENGTHS = (4, 8)
+PREFIX_STEP = 3
+PREFIX_LEVELS = 3
 
 
 def rating_quartiles(usable: DataFrame, rating_col: str = "rating") -> list[float]:
@@ -50,57 +55,67 @@ def holdout_size(n: F.Column, fraction: float) -> F.Column:
     return F.ceil(n.cast("decimal(38,0)") * frac).cast("long")
 
 
-def _boundary(counts: DataFrame, need: DataFrame) -> DataFrame:
-    """Per stratum, the prefix holding the k-th smallest digest and the rank left inside it.
+def _counts_by_prefix(keyed: DataFrame, length: int, within: dict[int, str]) -> dict[int, list[tuple[str, int]]]:
+    """Rows per (stratum, digest prefix of ``length``) inside each stratum's current prefix.
 
-    ``counts`` has (stratum, prefix, count) and at most 16^4 prefixes per stratum.
+    At most ``16 ** PREFIX_STEP`` prefixes per stratum, so the counts come to the driver.
     """
-    w = Window.partitionBy("stratum").orderBy("prefix").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("upto", F.sum("count").over(w))
-    return (
-        cum.join(need, "stratum")
-        .where((F.col("upto") - F.col("count") < F.col("k")) & (F.col("k") <= F.col("upto")))
-        .select("stratum", "prefix", (F.col("k") - (F.col("upto") - F.col("count"))).alias("k"))
+    cond = None
+    for stratum, prefix in within.items():
+        c = (F.col("stratum") == F.lit(stratum)) & F.col("digest").startswith(prefix)
+        cond = c if cond is None else cond | c
+    rows = (
+        (keyed if cond is None else keyed.where(cond))
+        .groupBy("stratum", F.substring("digest", 1, length).alias("prefix"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .collect()
     )
+    out: dict[int, list[tuple[str, int]]] = {}
+    for r in rows:
+        out.setdefault(r["stratum"], []).append((r["prefix"], r["count"]))
+    return out
 
 
-def holdout_thresholds(keyed: DataFrame, fraction: float) -> DataFrame:
-    """(stratum, n, k, threshold): the k-th smallest digest of each stratum, k = ceil(fraction·n).
+def holdout_thresholds(keyed: DataFrame, fraction: float) -> dict[int, tuple[int, int, str]]:
+    """{stratum: (n, k, threshold)}: the k-th smallest digest of each stratum, k = ceil(fraction·n).
 
     ``keyed`` has columns ``stratum`` and ``digest`` (unique within the data).
-    Makes three small aggregate passes over ``keyed``; only rows in the final
-    boundary prefix of each stratum are ranked, a few rows per stratum.
+    Each level counts rows per digest prefix, PREFIX_STEP hex digits longer
+    than the last, inside the prefix that holds the k-th digest; only the
+    rows of the last boundary prefix (about n / 16^9) are ranked.
     """
-    first = PREFIX_LENGTHS[0]
-    level1 = (
-        keyed.groupBy("stratum", F.substring("digest", 1, first).alias("prefix"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .cache()
+    counts = _counts_by_prefix(keyed, PREFIX_STEP, {})
+    sizes = {s: sum(c for _, c in pairs) for s, pairs in counts.items()}
+    need = {s: int(math.ceil(Decimal(n) * Decimal(repr(float(fraction))))) for s, n in sizes.items()}
+    need = {s: k for s, k in need.items() if k > 0}
+    within = {s: "" for s in need}
+    rank_left = dict(need)
+    length = PREFIX_STEP
+    for level in range(PREFIX_LEVELS):
+        if level > 0:
+            length += PREFIX_STEP
+            counts = _counts_by_prefix(keyed, length, within)
+        for stratum in list(within):
+            seen = 0
+            for prefix, count in sorted(counts.get(stratum, [])):
+                if seen + count >= rank_left[stratum]:
+                    within[stratum] = prefix
+                    rank_left[stratum] -= seen
+                    break
+                seen += count
+    cond = None
+    for stratum, prefix in within.items():
+        c = (F.col("stratum") == F.lit(stratum)) & F.col("digest").startswith(prefix)
+        cond = c if cond is None else cond | c
+    ranked = keyed.where(cond).withColumn(
+        "pos", F.row_number().over(Window.partitionBy("stratum").orderBy("digest"))
     )
-    sizes = level1.groupBy("stratum").agg(F.sum("count").alias("n"))
-    need = sizes.select(
-        "stratum", "n", holdout_size(F.col("n"), fraction).alias("k")
-    ).where(F.col("k") > 0)
-    need = F.broadcast(need.cache())
-    bound = F.broadcast(_boundary(level1, need.select("stratum", "k")).cache())
-    prev_len = first
-    for length in PREFIX_LENGTHS[1:]:
-        inside = keyed.join(
-            bound.select("stratum", F.col("prefix").alias("outer")), "stratum"
-        ).where(F.substring("digest", 1, prev_len) == F.col("outer"))
-        counts = inside.groupBy("stratum", F.substring("digest", 1, length).alias("prefix")).agg(
-            F.count(F.lit(1)).alias("count")
-        )
-        bound = F.broadcast(_boundary(counts, bound.select("stratum", "k")).cache())
-        prev_len = length
-    last = (
-        keyed.join(bound.select("stratum", F.col("prefix").alias("outer"), "k"), "stratum")
-        .where(F.substring("digest", 1, prev_len) == F.col("outer"))
-        .withColumn("pos", F.row_number().over(Window.partitionBy("stratum").orderBy("digest")))
-        .where(F.col("pos") == F.col("k"))
-        .select("stratum", F.col("digest").alias("threshold"))
-    )
-    return need.join(last, "stratum")
+    pick = None
+    for stratum, k in rank_left.items():
+        c = (F.col("stratum") == F.lit(stratum)) & (F.col("pos") == F.lit(k))
+        pick = c if pick is None else pick | c
+    found = {r["stratum"]: r["digest"] for r in ranked.where(pick).select("stratum", "digest").collect()}
+    return {s: (sizes[s], need[s], found[s]) for s in need}
 
 
 def stratified_split(
@@ -110,21 +125,25 @@ def stratified_split(
 
     Adds ``stratum`` (int) and ``held_out`` (boolean) to ``usable``, whose
     (user_id, movie_id) must be unique. The result does not depend on
-    partitioning or row order.
+    partitioning or row order. The rows with their stratum and digest are
+    materialised once, since the threshold search and every later use of
+    the flags scan them again.
     """
     quartiles = rating_quartiles(usable, rating_col)
-    keyed = usable.withColumns(
-        {
-            "stratum": stratum_column(rating_col, quartiles),
-            "digest": hex_digest("user_id", "movie_id", seed=seed),
-        }
-    )
-    thresholds = F.broadcast(holdout_thresholds(keyed.select("stratum", "digest"), fraction).cache())
-    return (
-        keyed.join(thresholds.select("stratum", "threshold"), "stratum", "left")
-        .withColumn("held_out", F.coalesce(F.col("digest") <= F.col("threshold"), F.lit(False)))
-        .drop("digest", "threshold")
+    keyed = materialize(
+        usable.withColumns(
+            {
+                "stratum": stratum_column(rating_col, quartiles),
+                "digest": hex_digest("user_id", "movie_id", seed=seed),
+            }
+        ),
+        "keyed",
     )
+    thresholds = holdout_thresholds(keyed.select("stratum", "digest"), fraction)
+    limit = F.lit(None).cast("string")
+    for stratum, (_, _, digest) in sorted(thresholds.items()):
+        limit = F.when(F.col("stratum") == F.lit(stratum), F.lit(digest)).otherwise(limit)
+    return keyed.withColumn("held_out", F.coalesce(F.col("digest") <= limit, F.lit(False))).drop("digest")
 
 
 def cold_start_split(flagged: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class RatingData:
         with _LOCK:
             found = _CACHE.get(key)
             if found is None:
-                found = materialize(build())
+                found = materialize(build(), name)
                 _CACHE[key] = found
             return found
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +49,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Folder for tables that jobs write: ``spark.ratinglab.workDir`` or the checkpoint folder."""
+    """Folder for tables that jobs write.
+
+    ``spark.ratinglab.workDir`` when set, else the checkpoint folder, else the
+    session's warehouse folder, where Spark keeps its managed tables.
+    """
     configured = spark.conf.get("spark.ratinglab.workDir", None)
     if configured:
         return configured.rstrip("/")
-    found = checkpoint_dir(spark)
+    found = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not found:
         raise RuntimeError(
             "set spark.checkpoint.dir (or spark.ratinglab.workDir) to a shared folder for job output"
@@ -59,16 +65,21 @@ def work_root(spark: SparkSession) -> str:
     return found.rstrip("/") + "/ratinglab"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Cut the lineage of a result that several later stages reuse.
 
-    With a checkpoint folder configured this is a reliable checkpoint, so a
-    lost executor never forces a recomputation from the raw tables.
-    Otherwise the result is persisted to memory and disk, which Spark can
+    With a checkpoint folder configured the result is written there as
+    Parquet and read back, so a lost executor never forces a recomputation
+    from the raw tables, and later reads get column pruning and filter
+    pushdown. Otherwise it is persisted to memory and disk, which Spark can
     still recompute from its lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        path = f"{folder.rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
