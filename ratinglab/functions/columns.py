@@ -41,9 +41,23 @@ def newest_first_key(rated_at: str | Column, rating: str | Column) -> Column:
     )
 
 
+# Unicode White_Space characters: tab to carriage return, space, next line, no-break space,
+# ogham space mark, en quad to hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+UNICODE_SPACE = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
+
 def strip_unicode_space(text: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space (tabs, no-break spaces included)."""
-    return F.regexp_replace(col(text), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing Unicode white space (tabs, no-break spaces included).
+
+    A character-set trim, linear in the text length even for very long lines.
+    """
+    return F.btrim(col(text), F.lit(UNICODE_SPACE))
 
 
 def clean_line(line: str | Column, *, strip_bom: bool, trim: bool) -> Column:
