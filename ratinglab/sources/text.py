@@ -99,14 +99,15 @@ def parse_rating_delivery(lines: DataFrame) -> DataFrame:
             F.lit("bad_time"),
         )
     )
-    valid = reason.isNull()
-    return df.select(
+    checked = df.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return checked.select(
         *lines.columns,
         F.when(valid, _field(p, 0).cast("bigint")).alias("user_id"),
         F.when(valid, _field(p, 1).cast("bigint")).alias("movie_id"),
         F.when(valid, rating).alias("rating"),
         F.when(valid, rated_at).alias("rated_at"),
-        reason.alias("reason"),
+        "reason",
     )
 
 
