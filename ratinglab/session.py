@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def local_session(
     cores: int | str = "*",
@@ -79,7 +82,26 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     if folder:
         path = f"{folder.rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        out = spark.read.schema(df.schema).parquet(path)
+        _MATERIALIZED[out] = path
+        return out
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder is at ``path``, in whichever file system the path names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free what ``materialize`` stored for these tables; nothing may read them afterwards."""
+    for df in tables:
+        spark, path = df.sparkSession, _MATERIALIZED.pop(df, None)
+        if path is None:
+            df.unpersist()
+        else:
+            stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+            stored.getFileSystem(spark._jsc.hadoopConfiguration()).delete(stored, True)
