@@ -93,8 +93,12 @@ def chunk_keys(signature: Column) -> Column:
     return F.array(*keys)
 
 
-def may_be_similar(a: Column, b: Column, percent: int) -> Column:
-    """False for pairs whose sketches differ in more bins than texts of that similarity ever do in practice."""
+def may_be_similar(a: Column, b: Column, sizes: Column, percent: int) -> Column:
+    """False for pairs whose sketches differ in more bins than those of similar sets do.
+
+    Every bin that differs holds a shingle that only one set has, and sets of ``sizes`` shingles together
+    have a bounded number of these. For sets with more shingles than bins a statistical limit is tighter.
+    """
     differ, filled = F.lit(0), F.lit(0)
     for word in range(WORDS):
         unlike, any_ = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
@@ -104,7 +108,7 @@ def may_be_similar(a: Column, b: Column, percent: int) -> Column:
         differ, filled = differ + F.bit_count(unlike), filled + F.bit_count(any_)
     # four and a half standard deviations above the expected share
     share = (100 - percent) / 100
-    return differ <= share * filled + 4.5 * F.sqrt(share * (1 - share) * filled)
+    return (differ * (100 + percent) <= sizes * (100 - percent)) & (differ <= share * filled + 4.5 * F.sqrt(share * (1 - share) * filled))
 
 
 def first_shared_key(a: Column, b: Column, chunk: Column, left_out: Column) -> Column:
@@ -134,15 +138,15 @@ def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, key
     """
     features = materialize(text_features(docs, key, text, width), "features")
     lowest = features.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"))
-    classes = materialize(features.join(lowest, ["digest", "id"], "left_semi").dropDuplicates(["id"]).select("id", "signature", "sketch"), "classes")
+    classes = materialize(features.join(lowest, ["digest", "id"], "left_semi").dropDuplicates(["id"]).drop("digest"), "classes")
     buckets = classes.select("id", F.inline(chunk_keys(F.col("signature"))))
     shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1").select("key", "low")
     entries = materialize(buckets.join(shared, "key"), "buckets")
 
-    sketches = classes.select("id", "sketch")
+    sketches = classes.select("id", "sketch", "n_shingles")
     stars = entries.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    stars = stars.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-    stars = stars.where(may_be_similar(F.col("sketch_a"), F.col("sketch_b"), percent)).select("a", "b")
+    stars = stars.join(sketches.toDF("a", "sketch_a", "n_a"), "a").join(sketches.toDF("b", "sketch_b", "n_b"), "b")
+    stars = stars.where(may_be_similar(F.col("sketch_a"), F.col("sketch_b"), F.col("n_a") + F.col("n_b"), percent)).select("a", "b")
     texts = docs.select(docs[key].alias("id"), docs[text].alias("text")).join(entries.select("id").distinct(), "id", "left_semi")
     sets = materialize(text_sets(texts, width).dropDuplicates(["id"]), "sets")
     links = materialize(confirm(stars, sets, percent), "links")
@@ -159,7 +163,7 @@ def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, key
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.component") != F.col("b.component"))
         & ((F.col("b.component") == F.col("b.main")) | (F.col("a.id") < F.col("b.id")))
-        & may_be_similar(F.col("a.sketch"), F.col("b.sketch"), percent)
+        & may_be_similar(F.col("a.sketch"), F.col("b.sketch"), F.col("a.n_shingles") + F.col("b.n_shingles"), percent)
         & first_shared_key(F.col("a.signature"), F.col("b.signature"), F.col("a.chunk"), F.col("a.left_out")),
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     labels = connected_components(links.union(confirm(across, sets, percent)))
