@@ -20,10 +20,11 @@ from ratinglab.llm.vectors import to_matrix, usable_vectors
 from ratinglab.session import materialize
 
 SAMPLE_ROWS = 20_000
-CENTROIDS = 32
+CENTROIDS = 64
 ROUNDS = 12
-#: Share of all vectors that the visited lists must hold, and the least number.
-VISITED_SHARE, VISITED_LEAST = 0.1, 2_000
+#: Share of all vectors that the visited lists must hold, and the least number. Vectors without any
+#: cluster structure need this much for nine of ten true neighbours; clustered ones are found in less.
+VISITED_SHARE, VISITED_LEAST = 0.45, 2_000
 BLOCK_ROWS = 8_192
 
 
@@ -62,26 +63,28 @@ def visit_pairs(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough
 
 def rank_entries(queries: pa.Table, entries: pa.Table, keep: int) -> pa.Table:
     """The ``keep`` best of the given entries for each query, among those in the lists that it visits."""
+    if not len(queries) or not len(entries):
+        return pa.table({"query": pa.array([], pa.string()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
     q, v = to_matrix(queries["vector"]), to_matrix(entries["vector"])
     ids, lists = entries["id"].to_numpy(), entries["second"].to_numpy()
-    visits = np.zeros((len(q), int(lists.max()) + 1 if len(lists) else 1), bool)
+    visits = np.zeros((len(q), int(lists.max()) + 1), bool)
     for row, seconds in enumerate(queries["seconds"].to_pylist()):
         visits[row, [s for s in seconds if s < visits.shape[1]]] = True
     out = []
     for start in range(0, len(q), 256):
-        scores = q[start : start + 256] @ v.T if len(v) else np.empty((len(q[start : start + 256]), 0))
+        scores = q[start : start + 256] @ v.T
         scores[~visits[start : start + 256][:, lists]] = -np.inf
         # a few more than needed, so that rounding in the matrix product can't decide who is kept
         most = min(keep + 8, scores.shape[1])
-        best = np.argpartition(-scores, most - 1, axis=1)[:, :most] if most else np.empty((len(scores), 0), np.int64)
+        best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
         for row, own in enumerate(best):
-            edge = scores[row, own].min() if most else 0
+            edge = scores[row, own].min()
             own = np.flatnonzero(scores[row] >= edge) if np.isfinite(edge) else own[np.isfinite(scores[row, own])]
             exact = (v[own] * q[start + row]).sum(1)
             order = np.lexsort((ids[own], -exact))[:keep]
             out.append((np.full(len(order), start + row), ids[own][order], exact[order]))
-    rows, found, exact = (np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.empty(0, np.int64),) * 3
-    return pa.table({"query": queries["query"].take(pa.array(rows)), "id": pa.array(found.astype(np.int64)), "score": pa.array(exact.astype(np.float64))})
+    rows, found, exact = (np.concatenate(c) for c in zip(*out, strict=True))
+    return pa.table({"query": queries["query"].take(pa.array(rows)), "id": pa.array(found), "score": pa.array(exact)})
 
 
 def search_vectors(table: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -143,8 +146,9 @@ def search_vectors(table: DataFrame, is_query: Column, k: int = 20, key: str = "
     for r in visits.groupBy("first").count().collect():
         asks[r["first"]] = r["count"] // BLOCK_ROWS + 1
     parts, groups = (F.element_at(F.array(*map(F.lit, n.tolist())), F.col("first") + 1) for n in (shares, asks))
-    dealt = index.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
-    asking = visits.withColumn("group", F.pmod(F.xxhash64("query"), groups)).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # both tables must have keys of one type to be grouped together
+    dealt = index.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
+    asking = visits.withColumn("group", F.pmod(F.xxhash64("query"), groups).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     by = ("first", "part", "group")
     found = asking.groupBy(*by).cogroup(dealt.groupBy(*by)).applyInArrow(lambda a, b: rank_entries(a, b, k + 1), "query string, id bigint, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
