@@ -9,6 +9,8 @@ the room left, and the sequence is repeated as often as the remaining pieces all
 
 from __future__ import annotations
 
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -18,10 +20,11 @@ from pyspark.sql import DataFrame
 
 from ratinglab.llm.arrow import in_chunks
 from ratinglab.llm.ranks import with_rank
-from ratinglab.llm.units import UnitMemo, load_tokenizer, split_words
+from ratinglab.llm.units import MEMO_ENTRIES, UnitMemo, load_tokenizer, split_words
 from ratinglab.session import materialize
 
 SEQUENCE_TOKENS = 4096
+_LETTERS_OR_OTHERS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
 
 def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -68,16 +71,38 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> np.nd
     return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
+class WordEncoder:
+    """Ids of words as bytes, for a vocabulary that ignores case and never joins letters with other characters.
+
+    Letters are therefore looked up apart from the punctuation around them. Words that can hold a
+    contraction, a special token or a character that depends on its neighbours are encoded whole.
+    """
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer, self.parts = tokenizer, UnitMemo(self._encode_parts, MEMO_ENTRIES // 2)
+        self.words = UnitMemo(self._encode_words)
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        parts = [
+            [w] if "'" in w or "<" in w or "\u03a3" in w or not unicodedata.is_normalized("NFC", w) else _LETTERS_OR_OTHERS.findall(w.lower())
+            for w in words
+        ]
+        known = self.parts.look_up(parts)
+        return [b"".join([known[p] for p in own]) for own in parts]
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, key: str, text: str, size: int) -> DataFrame:
     """Cut every document's ids, with ``end_id`` after the last, at multiples of ``size``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_file)
+        encoder = WordEncoder(load_tokenizer(tokenizer_file))
         end = np.array([end_id], "<u4").tobytes()
-        memo = UnitMemo(lambda units: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)])
         for batch in in_chunks(batches, "text"):
             units = [split_words(t or "") for t in batch.column("text").to_pylist()]
-            known, rows, out = memo.look_up(units), [], []
+            known, rows, out = encoder.words.look_up(units), [], []
             for row, own in enumerate(units):
                 ids = b"".join([known[u] for u in own]) + end
                 for start in range(0, len(ids), 4 * size):
