@@ -13,9 +13,9 @@ VALID_RATINGS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 TITLE_YEAR_PATTERN = r"(?sU)^(.*)\s\(([0-9]+)\)"
 
 # Whole decimal number, optional sign, nothing else.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # Plain decimal number such as 4, 4.5, .5 or 4. (no exponent, no comma).
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Largest epoch second accepted for a delivered rating: 2099-12-31 23:59:59 UTC.
 MAX_EPOCH_SECONDS = 4102444799
@@ -80,7 +80,7 @@ def is_whole_number(text: str | Column) -> Column:
 def is_decimal_number(text: str | Column) -> Column:
     """True when the text is a finite plain decimal number."""
     t = col(text)
-    return F.coalesce(t.rlike(DECIMAL_NUMBER_PATTERN) & t.try_cast("double").isNotNull(), F.lit(False))
+    return F.coalesce(t.rlike(DECIMAL_NUMBER_PATTERN) & (F.abs(t.try_cast("double")) < float("inf")), F.lit(False))
 
 
 def title_and_year(title: str | Column) -> tuple[Column, Column]:

@@ -193,7 +193,9 @@ def user_sweep_sums(
 ) -> DataFrame:
     """Per user: ``u_j = Σ w·(rating − μ − s/(n_i + λ_j))`` for every λ, and ``n_u = Σ w``."""
     w = _w(weight)
-    rows = train.join(stats, "movie_id", "left")
+    rows = train.join(stats, "movie_id", "left").select("user_id", "rating", "s", "n_i", w.alias("__w"))
+    # dealing out these few columns by user saves shuffling one sum per λ for nearly every rating
+    rows, w = rows.repartition("user_id"), F.col("__w")
     aggs = []
     for j, lam in enumerate(grid):
         b_i = F.coalesce(F.col("s") / (F.col("n_i") + F.lit(float(lam))), F.lit(0.0))

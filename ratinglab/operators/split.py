@@ -139,7 +139,7 @@ def stratified_split(
         ),
         "keyed",
     )
-    thresholds = holdout_thresholds(keyed.select("stratum", "digest"), fraction)
+    thresholds = {} if keyed.isEmpty() else holdout_thresholds(keyed.select("stratum", "digest"), fraction)
     limit = F.lit(None).cast("string")
     for stratum, (_, _, digest) in sorted(thresholds.items()):
         limit = F.when(F.col("stratum") == F.lit(stratum), F.lit(digest)).otherwise(limit)

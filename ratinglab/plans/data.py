@@ -1,7 +1,7 @@
 """One data folder and the derived tables every job starts from.
 
 The usable ratings and the final train/validation split are each
-materialised once per folder and session (a reliable checkpoint when the
+materialised once per session and state of the folder's files (a reliable checkpoint when the
 cluster names a checkpoint folder), so the many reports and models built on
 them do not redo the quantiles, the holdout search and the repair joins.
 """
@@ -9,6 +9,7 @@ them do not redo the quantiles, the holdout search and the repair joins.
 from __future__ import annotations
 
 import threading
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ratinglab.operators.clean import clean_ratings
 from ratinglab.operators.prepare import enrich_ratings, explode_genres, tidy_ratings, with_genre_weight
 from ratinglab.operators.split import cold_start_split, stratified_split
 from ratinglab.session import materialize
-from ratinglab.sources.tables import read_table
+from ratinglab.sources.tables import read_table, table_path
 
 HOLDOUT_FRACTION = 0.1
 SPLIT_SEED = 1
@@ -25,11 +26,14 @@ SPLIT_SEED = 1
 SPLIT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "title", "genres"]
 
 _LOCK = threading.RLock()
-_CACHE: dict[tuple[str, str, str], DataFrame] = {}
+_CACHE: dict[tuple, DataFrame] = {}
 
 
-def _app_key(spark: SparkSession) -> str:
-    return spark.sparkContext.applicationId
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever a file of the table at ``path`` is added, removed or rewritten; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(state)).first())
 
 
 class RatingData:
@@ -59,9 +63,14 @@ class RatingData:
     def movie_lines(self) -> DataFrame:
         return self.table("movie_lines")
 
+    @cached_property
+    def versions(self) -> tuple:
+        """State of the files that the derived tables come from, as this object first saw them."""
+        return tuple(table_version(self.spark, table_path(self.data_dir, t)) for t in ("ratings", "movies"))
+
     # derived, materialised once -----------------------------------------------
     def _once(self, name: str, build) -> DataFrame:
-        key = (_app_key(self.spark), self.data_dir, name)
+        key = (self.spark.sparkContext.applicationId, self.data_dir, name, self.versions)
         with _LOCK:
             found = _CACHE.get(key)
             if found is None:

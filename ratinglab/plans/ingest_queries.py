@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ratinglab.plans.data import RatingData
 from ratinglab.sources import text
-from ratinglab.sources.store import commit_tables, job_root, read_committed
-from ratinglab.sources.upsert import merge_movies, merge_ratings
+from ratinglab.sources.store import commit_tables, job_root, latest_run, read_committed
+from ratinglab.sources.upsert import merge_movies, merge_ratings, newest_ratings
 
 _WS = r"[\s\v\pZ\x{85}]"
 
@@ -96,7 +96,7 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = text.parse_rating_delivery(RatingData(spark, data_dir).rating_lines)
     valid = text.distinct_delivered_ratings(parsed)
     quarantine = parsed.where(F.col("reason").isNotNull()).select("received_at", "line", "reason")
-    root = job_root(spark, "ingest_rating_lines")
+    root = job_root(spark, "ingest_rating_lines", data_dir)
     run = commit_tables(spark, root, {"ratings": valid, "quarantine": quarantine})
     return read_committed(spark, root, "ratings", run)
 
@@ -106,21 +106,23 @@ def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = text.parse_movie_delivery(RatingData(spark, data_dir).movie_lines)
     latest = text.latest_movie_rows(parsed)
     quarantine = parsed.where(F.col("reason").isNotNull()).select("received_at", "line", "reason")
-    root = job_root(spark, "ingest_movie_lines")
+    root = job_root(spark, "ingest_movie_lines", data_dir)
     run = commit_tables(spark, root, {"movies": latest, "quarantine": quarantine})
     return read_committed(spark, root, "movies", run)
 
 
 def upsert_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the validated delivery into the rating log; each pair keeps its newest rating.
+    """Merge the validated delivery into the rating log and earlier merges; each pair keeps its newest rating.
 
     The merged log is written as a new committed version; until the commit,
     readers keep seeing the previous version.
     """
     data = RatingData(spark, data_dir)
     delivered = text.distinct_delivered_ratings(text.parse_rating_delivery(data.rating_lines))
+    root = job_root(spark, "upsert_rating_deliveries", data_dir)
     merged = merge_ratings(data.ratings, delivered)
-    root = job_root(spark, "upsert_rating_deliveries")
+    if latest_run(spark, root) is not None:
+        merged = newest_ratings(merged.unionByName(read_committed(spark, root, "ratings")))
     run = commit_tables(spark, root, {"ratings": merged})
     return read_committed(spark, root, "ratings", run)
 
@@ -130,6 +132,6 @@ def upsert_movie_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RatingData(spark, data_dir)
     delivered = text.latest_movie_rows(text.parse_movie_delivery(data.movie_lines))
     merged = merge_movies(data.movies, delivered)
-    root = job_root(spark, "upsert_movie_deliveries")
+    root = job_root(spark, "upsert_movie_deliveries", data_dir)
     run = commit_tables(spark, root, {"movies": merged})
     return read_committed(spark, root, "movies", run)

@@ -48,7 +48,7 @@ def build_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     committed together; the returned rows are read back from storage.
     """
     data = RatingData(spark, data_dir)
-    root = job_root(spark, "build_train_validation")
+    root = job_root(spark, "build_train_validation", data_dir)
     run = commit_tables(spark, root, _split_tables(data))
     return _read_split(spark, root, run)
 
@@ -76,7 +76,7 @@ def model_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
             "leaderboard": models.rmse_leaderboard(spark, data_dir),
         }
     )
-    root = job_root(spark, "model_evaluation_run")
+    root = job_root(spark, "model_evaluation_run", data_dir)
     committed = commit_tables(spark, root, tables)
     return read_committed(spark, root, "leaderboard", committed).orderBy("position")
 
@@ -93,7 +93,7 @@ def predict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = fx.predict(model, run.data.validation.select("user_id", "movie_id", "rating")).select(
         "user_id", "movie_id", "rating", "prediction"
     )
-    root = job_root(spark, "predict_validation")
+    root = job_root(spark, "predict_validation", data_dir)
     committed = commit_tables(spark, root, {"predictions": preds})
     written = read_committed(spark, root, "predictions", committed)
     report = written.agg(fx.rmse_column().alias("rmse")).withColumn("lambda", F.lit(float(lam)))
@@ -132,7 +132,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     back from storage.
     """
     tables = {name: getattr(reports, name)(spark, data_dir) for name in EXPLORATION_TABLES}
-    root = job_root(spark, "exploration_report")
+    root = job_root(spark, "exploration_report", data_dir)
     run = commit_tables(spark, root, tables)
     index = None
     for name in EXPLORATION_TABLES:

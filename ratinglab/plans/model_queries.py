@@ -331,12 +331,14 @@ def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.join(movie.select("movie_id", "b_i"), "movie_id", "left").withColumn(
         "residual", F.col("rating") - F.lit(run.mu) - F.coalesce(F.col("b_i"), F.lit(0.0))
     )
+    # equal effects can differ in their last digits, so ties are told after rounding
+    rows = rows.withColumn("size", F.round(F.abs("residual"), 9))
     top = rows.orderBy(
-        F.abs("residual").desc(), F.col("user_id").asc(), F.col("movie_id").asc(), F.col("genre").asc()
+        F.col("size").desc(), F.col("user_id").asc(), F.col("movie_id").asc(), F.col("genre").asc()
     ).limit(10)
     titles = parse_titles(run.data.movies).select("movie_id", "title")
     return top.join(titles, "movie_id", "left").orderBy(
-        F.abs("residual").desc(), "user_id", "movie_id", "genre"
+        F.col("size").desc(), "user_id", "movie_id", "genre"
     ).select("title", "residual")
 
 

@@ -14,11 +14,17 @@ from ratinglab.operators import clean, prepare
 from ratinglab.plans.base_sql import SPLIT_CTES, USABLE_CTES, VALID_RATING_LIST, with_ctes
 from ratinglab.operators.split import holdout_size
 from ratinglab.plans.data import HOLDOUT_FRACTION, SPLIT_COLUMNS, RatingData
+from ratinglab.sources.store import commit_tables, job_root, read_committed, roundtrip_splits
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable ratings: one valid row per user and movie, newest first, then highest."""
-    return RatingData(spark, data_dir).usable
+    """Usable ratings: one valid row per user and movie, newest first, then highest.
+
+    Stores the usable rows and, in the same run, every other row with the reason it was set aside.
+    """
+    data, root = RatingData(spark, data_dir), job_root(spark, "clean_ratings", data_dir)
+    run = commit_tables(spark, root, {"usable": data.usable, "quarantine": clean.rating_quarantine(data.ratings)})
+    return read_committed(spark, root, "usable", run)
 
 
 CLEAN_RATINGS_SQL = with_ctes(USABLE_CTES, "SELECT * FROM usable")
@@ -182,6 +188,4 @@ def split_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write train and validation as stored tables, read them back and compare as multisets."""
-    from ratinglab.sources.store import roundtrip_splits
-
-    return roundtrip_splits(spark, RatingData(spark, data_dir).split, SPLIT_COLUMNS)
+    return roundtrip_splits(spark, RatingData(spark, data_dir).split, SPLIT_COLUMNS, job_root(spark, "split_roundtrip", data_dir))

@@ -8,13 +8,14 @@ readable and unchanged, and a rerun rewrites every table completely.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.session import work_root
+from ratinglab.session import path_exists, work_root
 
 
 def new_run_id() -> str:
@@ -22,8 +23,10 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def job_root(spark: SparkSession, job: str) -> str:
-    return f"{work_root(spark)}/{job}"
+def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps its tables; every data folder has its own."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/{job}/{folder}"
 
 
 def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], run: str | None = None) -> str:
@@ -38,10 +41,9 @@ def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """The newest committed run under ``root``, or None when nothing was committed."""
-    try:
-        markers = spark.read.parquet(f"{root}/_commits/*")
-    except Exception:
+    if not path_exists(spark, f"{root}/_commits"):
         return None
+    markers = spark.read.parquet(f"{root}/_commits/*")
     row = markers.agg(F.max("run").alias("run")).first()
     return None if row is None else row["run"]
 
@@ -61,9 +63,8 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def roundtrip_splits(spark: SparkSession, split: DataFrame, columns: list[str]) -> DataFrame:
+def roundtrip_splits(spark: SparkSession, split: DataFrame, columns: list[str], root: str) -> DataFrame:
     """Store train and validation, read them back from storage and compare them as multisets."""
-    root = job_root(spark, "split_roundtrip")
     parts = {
         name: split.where(F.col("split") == name).select(*columns) for name in ("train", "validation")
     }

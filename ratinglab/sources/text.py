@@ -85,7 +85,8 @@ def parse_rating_delivery(lines: DataFrame) -> DataFrame:
     """
     text = clean_line("line", strip_bom=True, trim=True)
     parts = F.split(text, "::", -1)
-    df = lines.withColumn("_p", parts).withColumn("_t", text)
+    # a generator keeps the optimizer from repeating the split in every condition on its fields
+    df = lines.select("*", F.inline(F.array(F.struct(parts.alias("_p"), text.alias("_t")))))
     p = F.col("_p")
     rating = F.when(is_decimal_number(_field(p, 2)), _field(p, 2).cast("double"))
     rated_at = F.when(is_whole_number(_field(p, 3)), _field(p, 3).cast("bigint"))

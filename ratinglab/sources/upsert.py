@@ -22,6 +22,11 @@ def merge_ratings(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     old = existing.select(*KEY, "rating", "rated_at", F.lit("ratings").alias("source"))
     new = delivered.select(*KEY, "rating", "rated_at", F.lit("delivery").alias("source"))
+    return newest_ratings(old.unionByName(new))
+
+
+def newest_ratings(rows: DataFrame) -> DataFrame:
+    """One row per (user_id, movie_id) of rows that carry their ``source``, by the order of :func:`merge_ratings`."""
     order = F.struct(
         F.col("rated_at").isNotNull().alias("a"),
         F.col("rated_at").alias("b"),
@@ -31,8 +36,7 @@ def merge_ratings(existing: DataFrame, delivered: DataFrame) -> DataFrame:
         F.col("source").alias("source"),
     )
     return (
-        old.unionByName(new)
-        .groupBy(*KEY)
+        rows.groupBy(*KEY)
         .agg(F.max(order).alias("best"))
         .select(*KEY, F.col("best.e").alias("rating"), F.col("best.b").alias("rated_at"), "best.source")
     )

@@ -15,9 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglab.session import path_exists
 from ratinglab.sources.tables import LINES_SCHEMA
 from ratinglab.sources.text import RATING_FIELDS, distinct_delivered_ratings, parse_rating_delivery
-from ratinglab.sources.upsert import merge_ratings
+from ratinglab.sources.upsert import merge_ratings, newest_ratings
 
 LATE_AFTER_SECONDS = 7 * 24 * 3600
 
@@ -37,12 +38,13 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
 
 
 def _earlier_batches(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (partition-pruned), or None."""
-    try:
-        written = spark.read.parquet(f"{root}/{table}")
-    except Exception:
+    """Rows written by batches before ``batch_id`` (partition-pruned), or None if nothing was written yet.
+
+    Any other failure to read stops the batch, so that a restart repeats it with all earlier rows.
+    """
+    if not path_exists(spark, f"{root}/{table}"):
         return None
-    return written.where(F.col("batch_id") < batch_id)
+    return spark.read.parquet(f"{root}/{table}").where(F.col("batch_id") < batch_id)
 
 
 def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -116,7 +118,9 @@ def run_upsert(
         else:
             last = earlier.agg(F.max("batch_id")).first()[0]
             previous = spark.read.parquet(_batch_path(root, "versions", last))
-            merged = _merge_with_source(previous, delivered)
+            merged = newest_ratings(
+                previous.drop("batch_id").unionByName(delivered.select(*RATING_FIELDS, F.lit("delivery").alias("source")))
+            )
         merged.write.mode("overwrite").parquet(_batch_path(root, "versions", batch_id))
         parsed.where(F.col("reason").isNotNull()).select("received_at", "line", "reason").write.mode(
             "overwrite"
@@ -134,26 +138,6 @@ def run_upsert(
     )
 
 
-def _merge_with_source(previous: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Merge into a table that already carries a source per row, keeping those sources."""
-    order = F.struct(
-        F.col("rated_at").isNotNull().alias("a"),
-        F.col("rated_at").alias("b"),
-        (F.col("source") == "delivery").alias("c"),
-        F.col("rating").isNotNull().alias("d"),
-        F.col("rating").alias("e"),
-        F.col("source").alias("source"),
-    )
-    rows = previous.select("user_id", "movie_id", "rating", "rated_at", "source").unionByName(
-        delivered.select("user_id", "movie_id", "rating", "rated_at", F.lit("delivery").alias("source"))
-    )
-    return (
-        rows.groupBy("user_id", "movie_id")
-        .agg(F.max(order).alias("best"))
-        .select("user_id", "movie_id", F.col("best.e").alias("rating"), F.col("best.b").alias("rated_at"), "best.source")
-    )
-
-
 def latest_version(spark: SparkSession, root: str, table: str = "versions") -> DataFrame:
     """The table written by the last micro-batch."""
     written = spark.read.parquet(f"{root}/{table}")
