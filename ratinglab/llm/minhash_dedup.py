@@ -97,26 +97,25 @@ def may_be_similar(a: Column, b: Column, sizes: Column, percent: int) -> Column:
     """False for pairs whose sketches differ in more bins than those of similar sets do.
 
     Every bin that differs holds a shingle that only one set has, and sets of ``sizes`` shingles together
-    have a bounded number of these. For sets with more shingles than bins a statistical limit is tighter.
+    have a bounded number of these. For sets with more shingles than bins a statistical limit is tighter:
+    four and a half standard deviations above the expected number. The condition is kept short, as the
+    JVM does not compile very long methods.
     """
-    differ, filled = F.lit(0), F.lit(0)
+    differ = F.lit(0)
     for word in range(WORDS):
-        unlike, any_ = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
+        unlike = F.lit(0).cast("bigint")
         for plane in range(PLANES):
-            x, y = a[plane * WORDS + word], b[plane * WORDS + word]
-            unlike, any_ = unlike.bitwiseOR(x.bitwiseXOR(y)), any_.bitwiseOR(x.bitwiseOR(y))
-        differ, filled = differ + F.bit_count(unlike), filled + F.bit_count(any_)
-    # four and a half standard deviations above the expected share
+            unlike = unlike.bitwiseOR(a[plane * WORDS + word].bitwiseXOR(b[plane * WORDS + word]))
+        differ = differ + F.bit_count(unlike)
     share = (100 - percent) / 100
-    return (differ * (100 + percent) <= sizes * (100 - percent)) & (differ <= share * filled + 4.5 * F.sqrt(share * (1 - share) * filled))
+    filled = BINS * (1 - F.exp(-sizes / ((2 - share) * BINS)))
+    return differ <= F.least(sizes * share / (2 - share) + 1e-6, share * filled + 4.5 * F.sqrt(share * (1 - share) * filled) + 2)
 
 
-def first_shared_key(a: Column, b: Column, chunk: Column, left_out: Column) -> Column:
-    """True for one of the keys that two signatures share."""
-    errors = [sum((a[c * CHUNK + i] != b[c * CHUNK + i]).cast("int") for i in range(CHUNK)) for c in range(CHUNKS)]
-    first = F.coalesce(*(F.when(e <= 1, F.lit(c)) for c, e in enumerate(errors)))
-    exact = F.coalesce(*(F.when(e <= 1, e == 0) for e in errors))
-    return (first == chunk) & (~exact | (left_out == 0))
+def one_key_per_chunk(a: Column, b: Column, chunk: Column, left_out: Column) -> Column:
+    """True for one of the keys of a chunk that two signatures share: with an error it is the only one, else the first."""
+    place = chunk * CHUNK + left_out
+    return (left_out == 0) | (F.get(a, place) != F.get(b, place))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,8 +163,8 @@ def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, key
         & (F.col("a.component") != F.col("b.component"))
         & ((F.col("b.component") == F.col("b.main")) | (F.col("a.id") < F.col("b.id")))
         & may_be_similar(F.col("a.sketch"), F.col("b.sketch"), F.col("a.n_shingles") + F.col("b.n_shingles"), percent)
-        & first_shared_key(F.col("a.signature"), F.col("b.signature"), F.col("a.chunk"), F.col("a.left_out")),
-    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        & one_key_per_chunk(F.col("a.signature"), F.col("b.signature"), F.col("a.chunk"), F.col("a.left_out")),
+    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     labels = connected_components(links.union(confirm(across, sets, percent)))
     discard(entries, mixed, sets, links)
 
