@@ -10,9 +10,11 @@ the room left, and the sequence is repeated as often as the remaining pieces all
 from __future__ import annotations
 
 import re
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +85,8 @@ class WordEncoder:
         self.words = UnitMemo(self._encode_words)
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         parts = [
@@ -94,12 +97,20 @@ class WordEncoder:
         return [b"".join([known[p] for p in own]) for own in parts]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that later tasks find the words of earlier ones.
+
+    A vocabulary file must not change while a session runs.
+    """
+    return WordEncoder(load_tokenizer(tokenizer_file))
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, key: str, text: str, size: int) -> DataFrame:
     """Cut every document's ids, with ``end_id`` after the last, at multiples of ``size``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(load_tokenizer(tokenizer_file))
-        end = np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer_file), struct.pack("<I", end_id)
         for batch in in_chunks(batches, "text"):
             units = [split_words(t or "") for t in batch.column("text").to_pylist()]
             known, rows, out = encoder.words.look_up(units), [], []
