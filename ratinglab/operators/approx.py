@@ -1,17 +1,13 @@
-"""Approximate summaries in one bounded-memory pass.
+"""Approximate summaries in one bounded-memory pass with Spark's own sketches.
 
-Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
-Greenwald-Khanna sketch. Frequent items use mergeable Misra-Gries summaries:
-each partition keeps at most ``capacity`` counters (vectorised with pandas
-over Arrow batches), and the partition summaries are combined by a grouped
-sum. Each reported count undercounts by at most ``N / (capacity + 1)``.
+Distinct counts use HyperLogLog++, quantiles a Greenwald-Khanna sketch and frequent items a sketch of
+bounded counters; each combines partial results before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,43 +24,14 @@ def approx_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: i
     return q.select(F.inline(F.array(*pairs)))
 
 
-def _misra_gries(key: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        decrement = 0
-        for batch in batches:
-            rows += len(batch)
-            merged = pd.concat([counts, batch[key].value_counts()]).groupby(level=0).sum()
-            if len(merged) > capacity:
-                cut = int(merged.nlargest(capacity + 1).iloc[-1])
-                merged = merged - cut
-                merged = merged[merged > 0]
-                decrement += cut
-            counts = merged
-        out = pd.DataFrame(
-            {key: counts.index.astype("int64"), "count": counts.values.astype("int64"), "is_total": False}
-        )
-        total = pd.DataFrame({key: [0], "count": [rows], "is_total": [True], "decrement": [decrement]})
-        out["decrement"] = 0
-        yield pd.concat([out, total], ignore_index=True)[[key, "count", "is_total", "decrement"]]
-
-    return summarize
-
-
-def frequent_items(df: DataFrame, key: str, min_share: float, capacity: int = 2000) -> DataFrame:
+def frequent_items(df: DataFrame, key: str, min_share: float, capacity: int = 10_000) -> DataFrame:
     """(key, share) for every key whose estimated share of rows is at least ``min_share``.
 
-    The estimate is the summary count plus half the total possible
-    undercount, so it is within ``1 / (2·(capacity + 1))`` of the true share.
+    At most ``1 / min_share`` keys can have that share. The sketch tracks ``capacity`` keys, and an
+    estimated share is off by a few times ``1 / capacity`` at most.
     """
-    schema = f"{key} long, count long, is_total boolean, decrement long"
-    summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(_misra_gries(key, capacity), schema)
-    totals = summaries.where("is_total").agg(F.sum("count").alias("n"), F.sum("decrement").alias("slack"))
-    counts = summaries.where(~F.col("is_total")).groupBy(key).agg(F.sum("count").alias("count"))
-    t = totals.first()
-    n, slack = int(t["n"] or 0), int(t["slack"] or 0)
-    if n == 0:
-        return df.sparkSession.createDataFrame([], f"{key} long, share double")
-    share = (F.col("count") + F.lit(slack / 2.0)) / F.lit(float(n))
-    return counts.select(key, share.alias("share")).where(F.col("share") >= min_share)
+    most = min(ceil(1 / min_share), capacity)
+    found = df.agg(F.expr(f"approx_top_k(`{key}`, {most}, {capacity})").alias("top"), F.count(F.lit(1)).alias("n"))
+    items = found.select("n", F.explode("top").alias("top"))
+    share = F.col("top.count") / F.col("n")
+    return items.select(F.col("top.item").alias(key), share.alias("share")).where(F.col("share") >= min_share)

@@ -14,6 +14,7 @@ from ratinglab.operators import effects as fx
 from ratinglab.plans import model_queries as models
 from ratinglab.plans import report_queries as reports
 from ratinglab.plans.data import SPLIT_COLUMNS, RatingData
+from ratinglab.session import discard, materialize
 from ratinglab.sources.store import commit_tables, job_root, read_committed
 
 
@@ -62,8 +63,8 @@ def model_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = RatingData(spark, data_dir)
     run = models.ModelRun(spark, data_dir)
-    curve_movie = run.sweep_movie()
-    curve_both = run.sweep_movie_user()
+    curve_movie = materialize(run.sweep_movie(), "curve")
+    curve_both = materialize(run.sweep_movie_user(), "curve")
     chosen = fx.best_of_curve(curve_movie).select(F.lit("movie").alias("sweep"), "lambda", "rmse").unionByName(
         fx.best_of_curve(curve_both).select(F.lit("movie_user").alias("sweep"), "lambda", "rmse")
     )
@@ -73,11 +74,12 @@ def model_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
             "lambda_curve_movie": curve_movie,
             "lambda_curve_movie_user": curve_both,
             "best_lambda": chosen,
-            "leaderboard": models.rmse_leaderboard(spark, data_dir),
+            "leaderboard": models.leaderboard(run, curve_both),
         }
     )
     root = job_root(spark, "model_evaluation_run", data_dir)
     committed = commit_tables(spark, root, tables)
+    discard(curve_movie, curve_both)
     return read_committed(spark, root, "leaderboard", committed).orderBy("position")
 
 

@@ -229,24 +229,25 @@ def regularized_effects(spark: SparkSession, data_dir: str, lam: float | None =
     )
 
 
-def rmse_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five models in the order they were tried, with their validation RMSE."""
-    run = ModelRun(spark, data_dir)
+def leaderboard(run: ModelRun, curve: DataFrame) -> DataFrame:
+    """The five models with their validation RMSE; ``curve`` is the λ sweep of the movie + user model."""
     scores = fx.score_models(run.model(("movie", "user")), run.validation, weight="w")
-    parts = [
-        scores.select(F.col("mean").alias("rmse")),
-        scores.select(F.col("movie").alias("rmse")),
-        scores.select(F.col("movie_user").alias("rmse")),
-        _genre_rmse(run),
-        fx.best_of_curve(run.sweep_movie_user()).select("rmse"),
+    rows = [
+        F.struct(F.lit(i + 1).alias("position"), F.lit(LEADERBOARD_METHODS[i]).alias("method"), F.col(score).alias("rmse"))
+        for i, score in enumerate(("mean", "movie", "movie_user"))
     ]
-    out = None
-    for i, (method, part) in enumerate(zip(LEADERBOARD_METHODS, parts)):
-        row = part.select(F.lit(i + 1).alias("position"), F.lit(method).alias("method"), "rmse")
-        out = row if out is None else out.unionByName(row)
+    out = scores.select(F.inline(F.array(*rows)))
+    for i, part in ((3, _genre_rmse(run)), (4, fx.best_of_curve(curve))):
+        out = out.unionByName(part.select(F.lit(i + 1).alias("position"), F.lit(LEADERBOARD_METHODS[i]).alias("method"), "rmse"))
     return out
 
 
+def rmse_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five models in the order they were tried, with their validation RMSE."""
+    run = ModelRun(spark, data_dir)
+    return leaderboard(run, run.sweep_movie_user())
+
+
 def rmse_rating_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same models with every rating counted once, and the tuned shrunk model."""
     data = RatingData(spark, data_dir)

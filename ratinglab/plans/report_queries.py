@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.functions import hex_digest, strip_unicode_space
+from ratinglab.functions import epoch_year, hex_digest, strip_unicode_space
 from ratinglab.operators import rank
 from ratinglab.operators.histogram import thirty_bin_histogram, width_histogram
-from ratinglab.operators.prepare import GENRE_SEPARATOR, explode_genres
+from ratinglab.operators.prepare import GENRE_SEPARATOR, explode_genres, tidy_ratings, title_year
 from ratinglab.plans.base_sql import SPLIT_CTES, with_ctes
 from ratinglab.plans.data import SPLIT_COLUMNS, RatingData
 from ratinglab.plans.model_queries import movie_title_lookup
@@ -24,8 +24,25 @@ MIN_SUPPORT = 200
 ACTIVE_USER_MIN_RATINGS = 100
 
 
-def _tidy_train(data: RatingData) -> DataFrame:
-    return data.tidy().where(F.col("split") == "train")
+def _title_stats(data: RatingData) -> DataFrame:
+    """(title, n, avg, min, max) of the train ratings; titles are joined to one row per movie, not to ratings."""
+    movies = data.train.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rating").alias("total"),
+        F.min("rating").alias("min"),
+        F.max("rating").alias("max"),
+    )
+    return movies.join(title_year(data.movies).select("movie_id", "title"), "movie_id", "left").groupBy("title").agg(
+        F.sum("n").alias("n"),
+        (F.sum("total") / F.sum("n")).alias("avg"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+    )
+
+
+def _most_rated_titles(data: RatingData, k: int) -> DataFrame:
+    order = [F.col("n").desc(), F.col("title").asc_nulls_last()]
+    return rank.top_k(_title_stats(data), order, k).select("rank", "title", "n")
 
 
 def movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +55,7 @@ MOVIE_TITLES_SQL = with_ctes(SPLIT_CTES, "SELECT DISTINCT movie_id, title FROM t
 
 def top_titles_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most-rated tidy titles in train (remakes merge, NULL is a group)."""
-    return rank.most_frequent(_tidy_train(RatingData(spark, data_dir)), "title", 20)
+    return _most_rated_titles(RatingData(spark, data_dir), 20)
 
 
 TOP_TITLES_BY_COUNT_SQL = with_ctes(
@@ -51,7 +68,7 @@ ORDER BY n DESC, title ASC NULLS LAST LIMIT 20""",
 
 def top_titles_alphabetical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most-rated tidy titles, listed in code-point order of title."""
-    top = rank.most_frequent(_tidy_train(RatingData(spark, data_dir)), "title", 25)
+    top = _most_rated_titles(RatingData(spark, data_dir), 25)
     return rank.number_rows(top.drop("rank"), [F.col("title").asc_nulls_last()], "position").select(
         "position", "title", "n"
     )
@@ -66,7 +83,7 @@ TOP_TITLES_ALPHABETICAL_SQL = with_ctes(
 
 
 def _top_rated(spark: SparkSession, data_dir: str, min_support: int | None) -> DataFrame:
-    stats = rank.group_rating_stats(_tidy_train(RatingData(spark, data_dir)), "title")
+    stats = _title_stats(RatingData(spark, data_dir))
     if min_support is not None:
         stats = stats.where(F.col("n") > min_support)
     return rank.highest_mean(stats, "title", 20).select("rank", "title", "n", "avg", "min", "max")
@@ -187,13 +204,14 @@ WHERE user_id IN (SELECT user_id FROM sampled_users) AND movie_id IN (SELECT mov
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rows with the smallest (user_id, movie_id) of each tidy split."""
-    tidy = RatingData(spark, data_dir).tidy()
-    cols = ["split", "user_id", "movie_id", "rating", "rate_year", "title", "premier_year", "genres"]
-    parts = [
-        tidy.where(F.col("split") == name).orderBy("user_id", "movie_id").limit(5).select(*cols)
+    data = RatingData(spark, data_dir)
+    train, validation = (
+        data.split.where(F.col("split") == name).orderBy("user_id", "movie_id").limit(5)
         for name in ("train", "validation")
-    ]
-    return parts[0].unionByName(parts[1])
+    )
+    return tidy_ratings(train.unionByName(validation), data.movies).select(
+        "split", "user_id", "movie_id", "rating", "rate_year", "title", "premier_year", "genres"
+    )
 
 
 PREVIEW_SQL = with_ctes(
@@ -302,7 +320,7 @@ def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating of tidy titles with more than 200 train ratings, bins 0.2 wide."""
-    stats = rank.group_rating_stats(_tidy_train(RatingData(spark, data_dir)), "title")
+    stats = _title_stats(RatingData(spark, data_dir))
     return width_histogram(stats.where(F.col("n") > MIN_SUPPORT), "avg", 0.2)
 
 
@@ -354,8 +372,8 @@ def catalogue_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train ratings per UTC year of rating: count, mean and share of half stars."""
-    train = _tidy_train(RatingData(spark, data_dir))
-    return train.groupBy("rate_year").agg(
+    train = RatingData(spark, data_dir).train
+    return train.groupBy(epoch_year("rated_at").alias("rate_year")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("rating").alias("mean_rating"),
         F.avg((F.col("rating") != F.floor("rating")).cast("double")).alias("half_star_share"),

@@ -191,28 +191,44 @@ def movie_summary(pairs: DataFrame) -> DataFrame:
     )
 
 
-def hourly_line_counts(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines per whole UTC hour of arrival, valid and invalid, as a streaming aggregate.
+def _run_counts(counts: DataFrame, root: str) -> None:
+    """Write the windows that each micro-batch changed; the newest write of a window is its current count."""
 
-    Runs the stream to the end of the available files and returns the final
-    complete table (one row per hour, so the state stays small).
-    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
+
+    checkpoint = f"{root}/_checkpoint"
+    _run(
+        lambda: counts.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(),
+        checkpoint,
+    )
+
+
+def _current_counts(spark: SparkSession, root: str, window: str) -> DataFrame:
+    updates = spark.read.parquet(f"{root}/updates")
+    values = [c for c in updates.columns if c not in (window, "batch_id")]
+    newest = updates.groupBy(window).agg(F.max(F.struct("batch_id", *values)).alias("newest"))
+    return newest.select(window, *[F.col(f"newest.{c}") for c in values])
+
+
+def run_hourly_counts(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> None:
+    """Lines per whole UTC hour of arrival, all and valid ones; no line is ever too late to count."""
     lines = parse_rating_delivery(line_stream(spark, source_dir, files_per_batch))
-    counts = lines.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
+    counts = lines.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"),
     )
-    name = f"hourly_line_counts_{abs(hash(source_dir))}"
-    query = (
-        counts.writeStream.outputMode("complete").format("memory").queryName(name).trigger(availableNow=True).start()
-    )
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return spark.table(name).select(
-        "window_start", "lines", "valid_lines", (F.col("lines") - F.col("valid_lines")).alias("invalid_lines")
-    )
+    _run_counts(counts.select(F.col("w.start").alias("window_start"), "lines", "valid_lines"), root)
+
+
+def current_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The newest counts of every hour written by :func:`run_hourly_counts`."""
+    counts = _current_counts(spark, root, "window_start")
+    return counts.select("window_start", "lines", "valid_lines", (F.col("lines") - F.col("valid_lines")).alias("invalid_lines"))
 
 
 def run_daily_counts(
@@ -221,37 +237,23 @@ def run_daily_counts(
     """Valid ratings per UTC day of rating time with an event-time watermark.
 
     The watermark trails the newest rating time seen by ``watermark``;
-    ratings that arrive behind it are dropped by Spark's state handling.
-    Each micro-batch writes the windows it updated; the newest write of a
-    window is its current count.
+    ratings that arrive behind it are dropped by Spark's state handling. A
+    rating dated after its arrival counts on the day it arrived, so that a
+    wrong date in the future cannot move the watermark past later ratings.
     """
     parsed = parse_rating_delivery(line_stream(spark, source_dir, files_per_batch)).where(
         F.col("reason").isNull()
     )
-    rated = parsed.withColumn("rated_time", F.timestamp_seconds("rated_at"))
+    rated = parsed.withColumn("rated_time", F.least(F.timestamp_seconds("rated_at"), F.col("received_at")))
     counts = (
         rated.withWatermark("rated_time", watermark)
         .groupBy(F.window("rated_time", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("ratings"))
         .select(F.col("w.start").alias("day_start"), "ratings")
     )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
-
-    checkpoint = f"{root}/_checkpoint"
-    _run(
-        lambda: counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(),
-        checkpoint,
-    )
+    _run_counts(counts, root)
 
 
 def current_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """The newest count of every day window written by :func:`run_daily_counts`."""
-    updates = spark.read.parquet(f"{root}/updates")
-    newest = updates.groupBy("day_start").agg(F.max(F.struct("batch_id", "ratings")).alias("b"))
-    return newest.select(F.to_date("day_start").alias("day"), F.col("b.ratings").alias("ratings"))
+    return _current_counts(spark, root, "day_start").select(F.to_date("day_start").alias("day"), "ratings")

@@ -73,6 +73,21 @@ def test_running_stats_and_hourly_counts(spark):
     streams.run_movie_stats(spark, source, root)
     stats = {r["movie_id"]: (r["n"], r["mean_rating"]) for r in streams.latest_version(spark, root, "stats").collect()}
     assert stats == {10: (2, 3.5), 11: (1, 3.5), 12: (1, 1.0)}
-    hourly = streams.hourly_line_counts(spark, source)
+    streams.run_hourly_counts(spark, source, f"{scratch}/hourly")
+    hourly = streams.current_hourly_counts(spark, f"{scratch}/hourly")
     assert hourly.agg(F.sum("lines")).first()[0] == sum(len(d) for d in DAYS)
     assert hourly.agg(F.sum("invalid_lines")).first()[0] == 1
+
+
+def test_rating_dated_in_the_future_does_not_stop_the_daily_counts(spark):
+    """The first file holds a made-up rating dated 2099; those of the following days still count."""
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, root = f"{scratch}/source", f"{scratch}/out"
+    first = spark.createDataFrame([("2009-01-01 01:00:00", "9::10::4::4080000000")], "at string, line string")
+    first.select(F.to_timestamp("at").alias("received_at"), "line").coalesce(1).write.parquet(f"{source}/day=first")
+    streams.run_daily_counts(spark, source, root)
+    for i in range(3):
+        _write_day(spark, source, i)
+        streams.run_daily_counts(spark, source, root)
+    counts = {str(r["day"]): r["ratings"] for r in streams.current_daily_counts(spark, root).collect()}
+    assert counts == {"2009-01-01": 4, "2009-01-02": 1, "2009-01-03": 2}
