@@ -15,8 +15,12 @@ from ratinglab.streaming import lines as streams
 
 
 def _places(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    """The lines to read and a new folder for the job's output."""
-    return table_path(data_dir, "rating_lines"), f"{work_root(spark)}/{job}/{new_run_id()}"
+    """The lines to read and a new folder for the job's output.
+
+    The table may be one file, which Spark takes for a stream only when a pattern names it: {name} matches just that.
+    """
+    folder, name = table_path(data_dir, "rating_lines").rsplit("/", 1)
+    return f"{folder}/{{{name}}}", f"{work_root(spark)}/{job}/{new_run_id()}"
 
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:

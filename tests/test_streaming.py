@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ratinglab.plans import stream_queries
 from ratinglab.sources.text import distinct_delivered_ratings, parse_rating_delivery
 from ratinglab.sources.upsert import merge_ratings
 from ratinglab.streaming import lines as streams
@@ -91,3 +92,13 @@ def test_rating_dated_in_the_future_does_not_stop_the_daily_counts(spark):
         streams.run_daily_counts(spark, source, root)
     counts = {str(r["day"]): r["ratings"] for r in streams.current_daily_counts(spark, root).collect()}
     assert counts == {"2009-01-01": 4, "2009-01-02": 1, "2009-01-03": 2}
+
+
+def test_stream_jobs_read_a_table_stored_as_a_file_or_a_folder(spark, data_root, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/rating_lines.parquet")
+    lines.repartition(2).write.parquet(f"{tmp_path}/rating_lines.parquet")
+    want = distinct_delivered_ratings(parse_rating_delivery(lines)).count()
+    for folder in (f"{data_root}/sf0.001", str(tmp_path)):
+        hourly = stream_queries.stream_hourly_line_counts(spark, folder)
+        assert hourly.agg(F.sum("lines")).first()[0] == lines.count()
+        assert stream_queries.stream_ingest_rating_lines(spark, folder).count() == want
