@@ -17,11 +17,21 @@ from ratinglab.llm.queries import END_ID, tokenizer_file
 from ratinglab.session import materialize
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``dropped``.
+
+    The ids are stored first, so that Spark knows their size and moves no texts where it can broadcast them.
+    """
+    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is found, as they have no text or no letters; ``lang`` is left as it is."""
-    found = identify_languages(docs, train_language_model(docs))
-    known = found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi").select(*docs.columns)
+    """Drop documents in which no language is found, as they have no text or no letters; ``lang`` is left as it is.
+
+    Rows with one id are one document, which stays if any of them has a language. Rows without an id stay.
+    """
+    found = identify_languages(docs, train_language_model(docs)).groupBy("doc_id").agg(F.bool_and(F.col("lang_pred") == UNDETERMINED).alias("unknown"))
+    return without(docs, found.where("unknown"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,9 +42,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicate_texts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows with one id are one document, which stays if any of them is kept. Rows without an id stay.
+    """
+    found = near_duplicate_texts(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return without(docs, found.where("not kept"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
