@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes in any order; loops and repeated links are allowed. Each round
     moves every node to the one of itself and its neighbours that comes first in a random order, and
     keeps the links between the new nodes, until none is left. A new order each time shrinks chains as
-    well as stars by a constant factor. Returns ``node`` and ``component``, without nodes that have no
+    well as stars by a constant factor; the first round takes the nodes' own order, in which links that
+    lead to the smallest node of a group collapse at once. Returns ``node`` and ``component``, without nodes that have no
     link to another node.
     """
     a, b = links.columns
@@ -22,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, labels, turn = materialize(links, "links"), None, 0
     while labels is None or not links.isEmpty():
         both = links.union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b")).toDF("node", "to")
-        first = both.groupBy("node").agg(F.min_by("to", F.xxhash64(F.lit(turn), "to")).alias("to"))
+        order = F.xxhash64(F.lit(turn), "to") if turn else F.col("to")
+        first = both.groupBy("node").agg(F.min_by("to", order).alias("to"))
         first = materialize(first, "first")
         if labels is None:
             moved = first.withColumnRenamed("to", "component")

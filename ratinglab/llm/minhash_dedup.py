@@ -149,7 +149,7 @@ def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, key
     texts = docs.select(docs[key].alias("id"), docs[text].alias("text")).join(entries.select("id").distinct(), "id", "left_semi")
     sets = materialize(text_sets(texts, width).dropDuplicates(["id"]), "sets")
     links = materialize(confirm(stars, sets, percent), "links")
-    labels = connected_components(links)
+    labels = materialize(connected_components(links), "components")
 
     placed = entries.drop("low").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     counts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
@@ -165,10 +165,15 @@ def near_duplicate_texts(docs: DataFrame, width: int = 5, percent: int = 80, key
         & may_be_similar(F.col("a.sketch"), F.col("b.sketch"), F.col("a.n_shingles") + F.col("b.n_shingles"), percent)
         & one_key_per_chunk(F.col("a.signature"), F.col("b.signature"), F.col("a.chunk"), F.col("a.left_out")),
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-    labels = connected_components(links.union(confirm(across, sets, percent)))
+    # only links between components are left to follow
+    between = confirm(across, sets, percent)
+    for end in ("a", "b"):
+        between = between.join(labels.toDF(end, f"{end}_part"), end, "left").withColumn(end, F.coalesce(f"{end}_part", end)).drop(f"{end}_part")
+    joined = connected_components(between).toDF("component", "whole")
     discard(entries, mixed, sets, links)
 
-    groups = lowest.join(labels.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
+    parts = lowest.join(labels.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
+    groups = parts.join(joined, "component", "left").select("digest", F.coalesce("whole", "component").alias("component"))
     found = features.select("id", "n_shingles", "digest").join(groups, "digest", "left")
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
