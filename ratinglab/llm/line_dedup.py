@@ -1,35 +1,80 @@
-"""Remove passages that were seen before, found as windows of three consecutive lines."""
+"""Remove passages that were seen before, found as runs of whole sentences."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WINDOW_LINES = 3
+from ratinglab.session import materialize
 
+#: A sentence weighs one for every five characters begun, and a LINE at least if it ends a line. A run that weighs
+#: a PASSAGE is one, so that three lines are always enough.
+LETTERS, LINE, PASSAGE = 5, 7, 21
+#: Sentences end at these marks if a space follows, or at full-width marks; the space belongs to the sentence before.
+SENTENCE_END = r"(?<=[.!?\u2026][\"')\]\u201d\u00bb]?[ ]{1,4})(?=\S)|(?<=[\u3002\uff01\uff1f])(?=\S)"
 
-def line_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Every run of WINDOW_LINES lines that are not blank: ``key``, first and last line number, digest."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line"))), lambda x: F.trim(x["line"]) != "")
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - WINDOW_LINES + 1),
-        lambda i: F.struct(
-            F.element_at("lines", i)["at"].alias("start"),
-            F.element_at("lines", i + WINDOW_LINES - 1)["at"].alias("end"),
-            F.unhex(F.md5(F.array_join(F.slice("lines", i, WINDOW_LINES)["line"], "\n").cast("binary"))).alias("digest"),
-        ),
+
+def sentences(text: Column) -> Column:
+    """Number of the line and sentence for all of ``text``, blank lines included; each line's last ends in a line break."""
+    return F.flatten(
+        F.transform(
+            F.split(text, "\n"),
+            lambda line, at: F.transform(F.split(F.concat(line, F.lit("\n")), SENTENCE_END), lambda part: F.struct(at.alias("line"), part.alias("part"))),
+        )
+    )
+
+
+def _run_length(weights: Column) -> Column:
+    """How many of the first ``weights`` make a passage, null if all are too few."""
+    # count and sum in one number, as structs are slow here; a sum stays below 64
+    summed = F.aggregate(weights, F.lit(0), lambda sum_, w: F.when(sum_ % 64 >= PASSAGE, sum_).otherwise(sum_ + w + 64))
+    # a list of one keeps Spark from summing up twice
+    return F.transform(F.array(summed), lambda total: F.when(total % 64 >= PASSAGE, F.shiftright(total, 6)))[0]
+
+
+def passage_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The shortest passages from and up to each sentence: ``key``, first and last sentence number, digest.
+
+    Together they cover every sentence of any longer passage. Blank lines and spaces around sentences do not count.
+    """
+    parts = F.transform(
+        sentences(F.col(text)), lambda x, at: F.struct(at.alias("at"), F.btrim(x["part"], F.lit(" \n")).alias("part"), x["part"].endswith("\n").alias("ends"))
     )
-    found = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), lines.alias("lines")).where(F.size("lines") >= WINDOW_LINES)
-    return found.select("key", F.inline(windows))
+    found = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.filter(parts, lambda x: x["part"] != "").alias("parts"))
+    weight = F.transform(
+        "parts",
+        lambda x: F.least(F.lit(PASSAGE), F.greatest(F.floor(F.char_length(x["part"]) / LETTERS).cast("int") + 1, F.when(x["ends"], LINE).otherwise(1))),
+    )
+    found = found.select("key", "parts", weight.alias("weights"))
+    # place and length in one number, of which Spark drops repeated ones fast
+    onward = F.transform("weights", lambda w, i: i.cast("bigint") * 64 + F.when(w >= PASSAGE, 1).otherwise(_run_length(F.slice("weights", i + 1, PASSAGE))))
+
+    def back(w: Column, i: Column) -> Column:
+        n = F.when(w >= PASSAGE, 1).otherwise(_run_length(F.reverse(F.slice("weights", F.greatest(i + 2 - PASSAGE, F.lit(1)), F.least(i + 1, F.lit(PASSAGE))))))
+        return (i + 1).cast("bigint") * 64 - n * 63
+
+    runs = F.array_compact(F.array_distinct(F.concat(onward, F.transform("weights", back))))
+    found = found.select("key", "parts", runs.alias("runs"))
+
+    def window(run: Column) -> Column:
+        first, n = F.shiftright(run, 6).cast("int"), (run % 64).cast("int")
+        return F.struct(
+            F.get("parts", first)["at"].alias("start"),
+            F.get("parts", first + n - 1)["at"].alias("end"),
+            F.unhex(F.md5(F.array_join(F.slice("parts", first + 1, n)["part"], "\n").cast("binary"))).alias("digest"),
+        )
+
+    # for the plain inline Spark would test the array's size next to the scan, computing the weights anew for each sentence
+    return found.select("key", F.inline_outer(F.transform("runs", window))).where("digest is not null")
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Lines of each document covered by windows that also occur earlier, by key and then by place.
+    """Sentences of each document covered by windows that also occur earlier, by key and then by place.
 
-    Returns ``key`` and ``spans``, the merged ranges of line numbers (from 0, both ends included) in
+    Returns ``key`` and ``spans``, the merged ranges of sentence numbers (from 0, both ends included) in
     ascending order, for documents that have any.
     """
-    windows = line_windows(docs, key, text)
+    windows = materialize(passage_windows(docs, key, text), "windows")
     first = windows.groupBy("digest").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(first.select("digest", "first"), "digest").where(F.struct("key", "start") != F.col("first")).select("key", "start", "end")
     in_order = Window.partitionBy("key").orderBy("start", "end")
@@ -41,27 +86,32 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """All rows with ``text`` cut down to lines that no earlier passage covers.
+    """All rows with ``text`` cut down to sentences that no earlier passage covers.
 
-    A passage is a run of three or more lines, blank lines aside, and stays where it occurs first: in
-    the document with the smallest key, at the first place there. Every removed line is still in some
-    document. New last columns: ``removed`` (ranges of removed line numbers, empty if none) and
-    ``removed_lines``. Texts that are null, empty or of fewer than three lines stay as they are, as do
+    A passage is a run of whole sentences with about a hundred characters or three ends of lines, blank
+    lines aside, wherever in a line it starts and ends. It stays where it occurs first: in the document
+    with the smallest key, at the first place there. Every removed sentence is still in some document.
+    New last columns: ``removed`` (ranges of line numbers that lost text, empty if none) and
+    ``removed_lines`` (how many these are). Texts without a repeated passage stay as they are, as do
     rows with a null key; rows with the same key count as one document. Other columns are kept.
     """
     spans = repeated_spans(docs, key, text).select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
     joined = docs.join(spans, docs[key] == spans["__key"], "left")
-    lines, n = F.split(text, "\n"), F.size("__spans")
-    # what lies between two removed ranges, before the first and after the last
-    kept = F.transform(
-        F.sequence(F.lit(0), n),
-        lambda i: F.slice(
-            lines,
-            F.when(i == 0, 1).otherwise(F.get("__spans", i - 1)["end"] + 2),
-            F.when(i == n, F.size(lines)).otherwise(F.get("__spans", i)["start"]) - F.when(i == 0, 0).otherwise(F.get("__spans", i - 1)["end"] + 1),
-        ),
-    )
-    cleaned = F.when(F.col("__spans").isNull(), F.col(text)).otherwise(F.array_join(F.flatten(kept), "\n"))
-    removed = F.coalesce("__spans", F.array().cast(spans.schema["__spans"].dataType))
-    total = F.aggregate(removed, F.lit(0), lambda sum_, x: sum_ + x["end"] - x["start"] + 1)
+    joined = joined.withColumn("__parts", F.when(F.col("__spans").isNotNull(), sentences(docs[text])))
+    n = F.size("__spans")
+
+    def kept(i: Column) -> Column:
+        """What lies between two removed ranges, before the first and after the last."""
+        start = F.when(i == 0, 0).otherwise(F.get("__spans", i - 1)["end"] + 1)
+        end = F.when(i == n, F.size("__parts")).otherwise(F.get("__spans", i)["start"])
+        between = F.array_join(F.slice("__parts", start + 1, end - start)["part"], "")
+        # a line whose end is removed still ends
+        cut = (i < n) & F.get("__parts", F.get("__spans", i)["end"])["part"].endswith("\n") & (between != "") & ~between.endswith("\n")
+        return F.when(cut, F.concat(F.rtrim(between), F.lit("\n"))).otherwise(between)
+
+    left = F.array_join(F.transform(F.sequence(F.lit(0), n), kept), "")
+    cleaned = F.when(F.col("__spans").isNull(), docs[text]).otherwise(F.left(left, F.char_length(left) - 1))
+    lines = F.transform("__spans", lambda x: F.struct(F.get("__parts", x["start"])["line"].alias("start"), F.get("__parts", x["end"])["line"].alias("end")))
+    removed = F.coalesce(lines, F.array().cast("array<struct<start:int,end:int>>"))
+    total = F.size(F.array_distinct(F.flatten(F.transform(removed, lambda x: F.sequence(x["start"], x["end"])))))
     return joined.select(*(cleaned.alias(c) if c == text else docs[c] for c in docs.columns), removed.alias("removed"), total.alias("removed_lines"))

@@ -57,7 +57,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the passages of three or more lines that occur earlier."""
+    """Documents without the passages that occur earlier."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return remove_repeated_passages(docs).select("doc_id", "removed_lines", "removed", "text")
 

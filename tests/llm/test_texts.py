@@ -103,6 +103,24 @@ def test_repeated_passages_equal_plain_version(spark, odd_docs):
     assert {line for t in texts.values() if t for line in t.split("\n") if line.strip()} <= {line for r in out.collect() if r["text"] for line in r["text"].split("\n")}
 
 
+def test_passages_within_lines_are_found(spark):
+    """The texts are made up for the test."""
+    passage = "The old mill stands by the river. It ground corn for the whole valley until the flood. Now only owls live there."
+    texts = {
+        1: f"A first text. {passage} Its own end.",
+        2: f"Something else here. {passage} Another end.\nLast line.",
+        3: f"Begins apart. {passage}\nNext line.",
+        4: passage.replace(". ", ".\n"),
+        5: "J. R. R. Smith wrote. J. R. R. Smith read.",
+        6: "One sentence that is long enough to count as a passage of its own, as it has well over a hundred characters in all. Six.",
+        7: "Seven. One sentence that is long enough to count as a passage of its own, as it has well over a hundred characters in all.",
+    }
+    out = {r["doc_id"]: r for r in remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
+    cut = {2: "Something else here. Another end.\nLast line.", 3: "Begins apart.\nNext line.", 4: "", 7: "Seven."}
+    assert {k: r["text"] for k, r in out.items()} == texts | cut
+    assert {k: r["removed_lines"] for k, r in out.items() if r["removed"]} == {2: 1, 3: 1, 4: 3, 7: 1}
+
+
 def test_passages_and_shards_need_no_python_in_tasks(spark, odd_docs):
     for df in (remove_repeated_passages(odd_docs), shard_documents(odd_docs, 3)):
         plan = df._jdf.queryExecution().executedPlan().toString()
