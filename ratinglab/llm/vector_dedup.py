@@ -7,6 +7,7 @@ linked. Links of all passes are united into components, in which every pair is t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,8 @@ from ratinglab.llm.components import connected_components
 from ratinglab.llm.vectors import to_matrix, usable_vectors
 from ratinglab.session import materialize
 
-PASSES = 12
+#: At least so many passes, and as many more as keep the expected share of missed pairs at the threshold below MISSED.
+PASSES, MISSED = 12, 0.001
 KEY_BITS = 60
 NEIGHBOURS = 24
 BLOCK_ROWS = 4_096
@@ -38,6 +40,17 @@ def projection_keys(vectors: np.ndarray, passes: int, seed: int = 0) -> np.ndarr
     return bits @ (np.int64(1) << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
 
 
+def passes_needed(rows: int, threshold: float) -> int:
+    """Passes for a label of ``rows`` vectors.
+
+    Two vectors are neighbours in a pass if their keys agree until only NEIGHBOURS rows are left, which
+    takes a bit for each halving; each bit agrees with a probability that follows from their angle.
+    """
+    bits = math.log2(max(rows / NEIGHBOURS, 2))
+    found = (1 - math.acos(max(-1.0, min(threshold, 1.0))) / math.pi) ** bits
+    return PASSES if found >= 1 else max(PASSES, math.ceil(math.log(MISSED) / math.log1p(-found)))
+
+
 def link_neighbours(block: pa.Table, threshold: float) -> pa.Table:
     """Compare each row with the NEIGHBOURS rows before it and link the rows of each group found to its smallest id."""
     block = block.sort_by("place")
@@ -78,7 +91,7 @@ def count_links(block: pa.Table, threshold: float) -> pa.Table:
 
 
 def link_vectors(
-    table: DataFrame, threshold: float = 0.93, key: str = "vec_id", vector: str = "embedding", label: str = "label", passes: int = PASSES
+    table: DataFrame, threshold: float = 0.93, key: str = "vec_id", vector: str = "embedding", label: str = "label", passes: int | None = None
 ) -> DataFrame:
     """Links between vectors of one label whose cosine is ``threshold`` or more.
 
@@ -87,10 +100,14 @@ def link_vectors(
     that are null, zero, of another length than most, with null or non-finite components, or without a
     label link with nothing. Equal vectors of a label are compared as one and counted as many. Links
     between components that no pass has joined would be missed; inside a component all are counted.
+    Unless given, the number of ``passes`` follows from the size of the largest label.
     """
     rows = usable_vectors(table, vector, {key: "id", label: "label"}).where("label is not null")
     rows = rows.withColumn("digest", F.sha2(F.to_json("vector"), 256))
     classes = materialize(rows.groupBy("label", "digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
+    if passes is None:
+        largest = classes.groupBy("label").count().agg(F.max("count")).first()[0]
+        passes = passes_needed(largest or 0, threshold)
     distinct = rows.join(classes.select("label", "digest", "id"), ["label", "digest", "id"], "left_semi").select("label", "id", "vector")
     element, kind = table.schema[vector].dataType.simpleString(), table.schema[label].dataType.simpleString()
 

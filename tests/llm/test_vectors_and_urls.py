@@ -80,6 +80,17 @@ def test_linked_vectors_equal_brute_force(spark):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_pairs_in_a_large_label_are_found(spark):
+    rng = np.random.default_rng(5)
+    x, y = rng.standard_normal((2, 10_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(1)[:, None] * x
+    y /= np.linalg.norm(y, axis=1)[:, None]
+    pairs = np.concatenate([x, 0.931 * x[:2000] + np.sqrt(1 - 0.931**2) * y[:2000]])
+    table, _ = vector_table(spark, dict(enumerate(pairs)))
+    assert link_vectors(table).where("n_links = 1 and vec_id < 2000").count() >= 1990
+
+
 def test_large_components_are_counted_in_parts(spark, monkeypatch):
     monkeypatch.setattr("ratinglab.llm.vector_dedup.GROUP_ROWS", 30)
     rng = np.random.default_rng(4)
