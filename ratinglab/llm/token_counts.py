@@ -52,7 +52,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, key: str = "d
     first = rows.groupBy("content").agg(F.min("key").alias("key"))
     missing = first.join(_read_cache(spark, cache, version), "content", "left_anti")
     # one text per content: joining on the key as well keeps other copies out of the shuffle's hot spot
-    texts = rows.join(missing.select("key", "content"), ["key", "content"], "left_semi").select("content", "text")
+    wanted = missing.select(F.col("key").alias("first_key"), F.col("content").alias("missing"))
+    texts = rows.join(wanted, (F.col("content") == F.col("missing")) & F.col("key").eqNullSafe(F.col("first_key")), "left_semi").select("content", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)

@@ -77,6 +77,12 @@ def test_token_counts_fill_and_use_the_cache(spark, odd_docs, tmp_path):
     assert count_tokens(odd_docs.limit(0), path, cache).count() == 0
 
 
+def test_rows_without_an_id_are_counted(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "only here"), (None, "twice"), (1, "twice"), (2, "other")], "doc_id bigint, text string")
+    rows = count_tokens(docs, vocabulary("byte_bpe_50k.json"), f"file://{tmp_path}/counts").collect()
+    assert Counter((r["doc_id"], r["n_bytes"]) for r in rows) == Counter([(None, 9), (None, 5), (1, 5), (2, 5)])
+
+
 def test_closest_fill_is_optimal():
     rng = random.Random(3)
     for _ in range(200):
