@@ -19,24 +19,39 @@ def plan_moves(wanted: dict[tuple[int, int], int], shards: int) -> tuple[list[tu
     links, which make room. Returns the moves as (shard, wanted shard, first rank, end rank, new shard)
     and the shards that could not take all that wanted in.
     """
-    allowed = {pair: n for pair, n in wanted.items() if pair[1] != FREE}
-    free, full = [wanted.get((s, FREE), 0) for s in range(shards)], set()
+    left, used = dict(wanted), dict.fromkeys(wanted, 0)
+    left |= {(FREE, s): sum(wanted.values()) for s in range(shards)}
+
+    def ring(first: int, second: int) -> list[tuple[int, int]] | None:
+        """The shortest ring of requests that starts with this one."""
+        before, queue = {second: first}, [second]
+        for at in queue:
+            for to in (*range(shards), FREE):
+                if not left.get((at, to)):
+                    continue
+                if to == first:
+                    found = [(at, to)]
+                    while found[-1] != (first, second):
+                        found.append((before[found[-1][0]], found[-1][0]))
+                    return found
+                if to not in before:
+                    before[to] = at
+                    queue.append(to)
+        return None
+
+    # moves in a ring keep all sizes
+    for pair in sorted(p for p in wanted if p[1] != FREE):
+        while left[pair] and (found := ring(*pair)):
+            n = min(left[p] for p in found)
+            for p in found:
+                left[p] -= n
+                used[p] = used.get(p, 0) + n
+    allowed = {pair: n for pair, n in used.items() if FREE not in pair}
+    full = {to for at, to in allowed if left[at, to]}
 
     def growth(shard: int) -> int:
         return sum(n * ((to == shard) - (at == shard)) for (at, to), n in allowed.items())
 
-    changed = True
-    while changed:
-        changed = False
-        for shard in range(shards):
-            over = growth(shard) - free[shard]
-            for pair in sorted(p for p in allowed if p[1] == shard):
-                cut = min(max(over, 0), allowed[pair])
-                if cut:
-                    allowed[pair] -= cut
-                    over -= cut
-                    changed = True
-                    full.add(shard)
     moves = [(at, to, 0, n, to) for (at, to), n in sorted(allowed.items()) if n]
     room = {s: -growth(s) for s in range(shards) if growth(s) < 0}
     for shard in range(shards):
@@ -55,24 +70,22 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int) -> DataFram
     ``nodes`` has one column of distinct keys. ``links`` has a node and the name of something that it
     shares with other nodes (a text, a host): all nodes with one name are linked with each other. Nodes
     start out dealt evenly. Each round they ask for the shard that holds most of their neighbours, and
-    as many move as others make room for; a shard that had to refuse takes no further requests, so that
-    a group larger than a shard fills the next one. Returns the key and ``shard``.
+    as many move as others make room for; a shard that had to refuse takes no further requests but
+    those on a tie, so that a group larger than a shard fills the next one. Returns the key and ``shard``.
     """
     spark, key = nodes.sparkSession, nodes.columns[0]
     links = links.toDF("node", "name")
     state = with_rank(nodes.select(F.col(key).alias("node"), F.lit(0).alias("all")), ["all"], ["node"])
     state, full = materialize(state.select("node", (F.col("rank") % shards).cast("int").alias("shard")), "shards"), set()
-    for _ in range(MAX_ROUNDS):
+    for round_ in range(MAX_ROUNDS):
         held = links.join(state, "node").groupBy("name").agg(*(F.count_if(F.col("shard") == s).alias(f"in_{s}") for s in range(shards)))
-        near = links.join(held, "name").groupBy("node").agg(*(F.sum(f"in_{s}").alias(f"in_{s}") for s in range(shards)))
+        near = links.join(held, "name").groupBy("node").agg(F.min(F.xxhash64("name")).alias("group"), *(F.sum(f"in_{s}").alias(f"in_{s}") for s in range(shards)))
         asked = state.join(near, "node", "left")
+        # on a tie the name decides, anew each round: its nodes agree, and requests of many names offset each other
+        ranked = [F.struct(F.col(f"in_{s}").alias("n"), F.xxhash64("group", F.lit(round_), F.lit(s)).alias("tie"), F.lit(s).alias("s")) for s in range(shards)]
         here = F.element_at(F.array(*(F.col(f"in_{s}") for s in range(shards))), F.col("shard") + 1)
-        # the node counts itself where it is; on a tie the smaller shard wins, so that the others stay there
-        others = [F.struct(F.col(f"in_{s}").alias("n"), F.lit(-s).alias("s")) for s in range(shards) if s not in full]
-        if not others:
-            break
-        best = F.array_max(F.array(*others))
-        want = F.when(F.col("in_0").isNull(), FREE).when(best["n"] >= here, -best["s"]).otherwise(F.col("shard"))
+        best = F.array_max(F.array(*(F.when((F.col(f"in_{s}") == here) | F.lit(s not in full), ranked[s]) for s in range(shards))))
+        want = F.when(F.col("in_0").isNull(), FREE).otherwise(best["s"])
         asked = materialize(asked.select("node", "shard", want.cast("int").alias("want")), "asked")
         wanted = {(r["shard"], r["want"]): r["count"] for r in asked.where("want <> shard").groupBy("shard", "want").count().collect()}
         moves, refused = plan_moves(wanted, shards)

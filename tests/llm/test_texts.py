@@ -171,6 +171,12 @@ def test_shards_are_even_and_keep_equal_texts_together(documents, odd_docs, spar
     assert len({s for k, s in shard.items() if k % 2 == 0}) == 4
 
 
+def test_pairs_of_equal_texts_share_a_shard(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "cast(id % 2000 as string) as text")
+    shard = check_shards(shard_documents(docs).collect(), 8)
+    assert sum(shard[k] != shard[k + 2000] for k in range(2000)) <= 20
+
+
 def test_shards_follow_overlapping_links(spark):
     """Two communities with links of their own and a single one between them."""
     links = [(n, f"{side}-{k}") for side in (0, 1) for n in range(side * 50, side * 50 + 50) for k in range(3) if (n * (k + 1)) % 7 < 6]
