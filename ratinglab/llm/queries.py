@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm.byte_bpe import encode_documents
+from ratinglab.llm.filter_audit import audit_text_filters
 from ratinglab.llm.language_id import identify_languages, train_language_model
 from ratinglab.llm.line_dedup import remove_repeated_passages
 from ratinglab.llm.minhash_dedup import near_duplicate_texts
 from ratinglab.llm.packing import pack_documents
 from ratinglab.llm.sharding import shard_documents
+from ratinglab.llm.speculative_bpe import encode_speculatively
 from ratinglab.llm.token_counts import count_tokens
 from ratinglab.llm.url_filter import judge_urls
 from ratinglab.llm.vector_dedup import link_vectors
 from ratinglab.llm.vector_search import search_vectors
+from ratinglab.llm.whitening import whiten_vectors
 from ratinglab.session import work_root
 
 TOKEN_LIMIT = 1024
@@ -97,3 +100,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of equal document count, equal texts together."""
     placed = shard_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return audit_text_filters(docs, labels)
+
+
+def encode_texts_speculatively(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids, special tokens included, and of the text decoded from them."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return encode_speculatively(docs, tokenizer_file("byte_bpe_50k.json"), digests=True)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 16 main axes, with equal spread along each."""
+    found = whiten_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
