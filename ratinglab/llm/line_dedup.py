@@ -1,4 +1,4 @@
-"""Remove passages that were seen before, found as runs of whole sentences."""
+"""Remove passages that were seen before, found by windows of three consecutive sentences."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ratinglab.session import materialize
 
-#: A sentence weighs one for every five characters begun, and a LINE at least if it ends a line. A run that weighs
-#: a PASSAGE is one, so that three lines are always enough.
-LETTERS, LINE, PASSAGE = 5, 7, 21
-#: Sentences end at these marks if a space follows, or at full-width marks; the space belongs to the sentence before.
-SENTENCE_END = r"(?<=[.!?\u2026][\"')\]\u201d\u00bb]?[ ]{1,4})(?=\S)|(?<=[\u3002\uff01\uff1f])(?=\S)"
+#: Sentences in a window.
+WINDOW = 3
+#: Sentences end at these marks if a space follows, unless a single letter comes before, or at full-width marks; the
+#: space belongs to the sentence before.
+SENTENCE_END = r"(?<=[^\s.]{2}[.!?…][\"')\]”»]?[ ]{1,4})(?=\S)|(?<=[。！？])(?=\S)"
+#: Windows that make up more than one in so many are joined apart; there can't be more of them than that.
+COMMON = 1_000
 
 
 def sentences(text: Column) -> Column:
@@ -24,48 +26,23 @@ def sentences(text: Column) -> Column:
     )
 
 
-def _run_length(weights: Column) -> Column:
-    """How many of the first ``weights`` make a passage, null if all are too few."""
-    # count and sum in one number, as structs are slow here; a sum stays below 64
-    summed = F.aggregate(weights, F.lit(0), lambda sum_, w: F.when(sum_ % 64 >= PASSAGE, sum_).otherwise(sum_ + w + 64))
-    # a list of one keeps Spark from summing up twice
-    return F.transform(F.array(summed), lambda total: F.when(total % 64 >= PASSAGE, F.shiftright(total, 6)))[0]
-
-
 def passage_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The shortest passages from and up to each sentence: ``key``, first and last sentence number, digest.
+    """Every run of three sentences: ``key``, number of the first and last sentence, and two hashes as ``digest``.
 
-    Together they cover every sentence of any longer passage. Blank lines and spaces around sentences do not count.
+    Blank lines and spaces around sentences do not count.
     """
-    parts = F.transform(
-        sentences(F.col(text)), lambda x, at: F.struct(at.alias("at"), F.btrim(x["part"], F.lit(" \n")).alias("part"), x["part"].endswith("\n").alias("ends"))
-    )
-    found = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.filter(parts, lambda x: x["part"] != "").alias("parts"))
-    weight = F.transform(
-        "parts",
-        lambda x: F.least(F.lit(PASSAGE), F.greatest(F.floor(F.char_length(x["part"]) / LETTERS).cast("int") + 1, F.when(x["ends"], LINE).otherwise(1))),
-    )
-    found = found.select("key", "parts", weight.alias("weights"))
-    # place and length in one number, of which Spark drops repeated ones fast
-    onward = F.transform("weights", lambda w, i: i.cast("bigint") * 64 + F.when(w >= PASSAGE, 1).otherwise(_run_length(F.slice("weights", i + 1, PASSAGE))))
-
-    def back(w: Column, i: Column) -> Column:
-        n = F.when(w >= PASSAGE, 1).otherwise(_run_length(F.reverse(F.slice("weights", F.greatest(i + 2 - PASSAGE, F.lit(1)), F.least(i + 1, F.lit(PASSAGE))))))
-        return (i + 1).cast("bigint") * 64 - n * 63
-
-    runs = F.array_compact(F.array_distinct(F.concat(onward, F.transform("weights", back))))
-    found = found.select("key", "parts", runs.alias("runs"))
-
-    def window(run: Column) -> Column:
-        first, n = F.shiftright(run, 6).cast("int"), (run % 64).cast("int")
-        return F.struct(
-            F.get("parts", first)["at"].alias("start"),
-            F.get("parts", first + n - 1)["at"].alias("end"),
-            F.unhex(F.md5(F.array_join(F.slice("parts", first + 1, n)["part"], "\n").cast("binary"))).alias("digest"),
-        )
+    hashed = F.transform(sentences(F.col(text)), lambda x, at: F.struct(at.alias("at"), F.btrim(x["part"], F.lit(" \n")).alias("part")))
+    hashed = F.transform(F.filter(hashed, lambda x: x["part"] != ""), lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["part"]).alias("hash")))
+    found = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), hashed.alias("parts"))
+
+    def window(first: Column, i: Column) -> Column:
+        last = F.get("parts", i + WINDOW - 1)
+        own = [first["hash"], *(F.get("parts", i + k)["hash"] for k in range(1, WINDOW))]
+        return F.struct(first["at"].alias("start"), last["at"].alias("end"), F.struct(F.xxhash64(*own).alias("a"), F.xxhash64(*reversed(own)).alias("b")).alias("digest"))
 
-    # for the plain inline Spark would test the array's size next to the scan, computing the weights anew for each sentence
-    return found.select("key", F.inline_outer(F.transform("runs", window))).where("digest is not null")
+    # for the plain inline Spark would test the array's size next to the scan, splitting the texts once more
+    windows = F.transform(F.slice("parts", F.lit(1), F.greatest(F.size("parts") - WINDOW + 1, F.lit(0))), window)
+    return found.select("key", F.inline_outer(windows)).where("digest is not null")
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -76,7 +53,11 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     windows = materialize(passage_windows(docs, key, text), "windows")
     first = windows.groupBy("digest").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(first.select("digest", "first"), "digest").where(F.struct("key", "start") != F.col("first")).select("key", "start", "end")
+    first = materialize(first, "repeated-windows")
+    # the places of a very common passage must not all meet in one task
+    common = F.broadcast(first.where(F.col("n") > windows.count() / COMMON).select("digest", "first"))
+    others = windows.join(common, "digest", "left_anti").join(first.select("digest", "first"), "digest")
+    later = windows.join(common, "digest").unionByName(others).where(F.struct("key", "start") != F.col("first")).select("key", "start", "end")
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = later.withColumn("opens", F.coalesce((F.col("start") > reached + 1).cast("int"), F.lit(1)))
@@ -88,14 +69,15 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows with ``text`` cut down to sentences that no earlier passage covers.
 
-    A passage is a run of whole sentences with about a hundred characters or three ends of lines, blank
-    lines aside, wherever in a line it starts and ends. It stays where it occurs first: in the document
-    with the smallest key, at the first place there. Every removed sentence is still in some document.
-    New last columns: ``removed`` (ranges of line numbers that lost text, empty if none) and
-    ``removed_lines`` (how many these are). Texts without a repeated passage stay as they are, as do
-    rows with a null key; rows with the same key count as one document. Other columns are kept.
+    A passage is a run of at least three whole sentences or lines, blank lines aside, wherever in a line it
+    starts and ends. It stays where it occurs first: in the document with the smallest key, at the first place
+    there. Every removed sentence is still in some document. New last columns: ``removed`` (ranges of line
+    numbers that lost text, empty if none) and ``removed_lines`` (how many these are). Texts without a repeated
+    passage stay as they are, as do rows with a null key; rows with the same key count as one document. Other
+    columns are kept.
     """
-    spans = repeated_spans(docs, key, text).select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
+    # stored, so that Spark knows their size and moves no texts where it can broadcast them
+    spans = materialize(repeated_spans(docs, key, text), "spans").select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
     joined = docs.join(spans, docs[key] == spans["__key"], "left")
     joined = joined.withColumn("__parts", F.when(F.col("__spans").isNotNull(), sentences(docs[text])))
     n = F.size("__spans")
@@ -114,4 +96,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     lines = F.transform("__spans", lambda x: F.struct(F.get("__parts", x["start"])["line"].alias("start"), F.get("__parts", x["end"])["line"].alias("end")))
     removed = F.coalesce(lines, F.array().cast("array<struct<start:int,end:int>>"))
     total = F.size(F.array_distinct(F.flatten(F.transform(removed, lambda x: F.sequence(x["start"], x["end"])))))
-    return joined.select(*(cleaned.alias(c) if c == text else docs[c] for c in docs.columns), removed.alias("removed"), total.alias("removed_lines"))
+    # as one generated row the results are computed once, whatever the caller filters by
+    results = F.inline(F.array(F.struct(cleaned.alias("__text"), removed.alias("__removed"), total.alias("__total"))))
+    found = joined.select(*(docs[c].alias(f"__own_{c}") for c in docs.columns if c != text), results)
+    own = (F.col("__text").alias(c) if c == text else F.col(f"`__own_{c}`").alias(c) for c in docs.columns)
+    return found.select(*own, F.col("__removed").alias("removed"), F.col("__total").alias("removed_lines"))

@@ -116,9 +116,20 @@ def test_passages_within_lines_are_found(spark):
         7: "Seven. One sentence that is long enough to count as a passage of its own, as it has well over a hundred characters in all.",
     }
     out = {r["doc_id"]: r for r in remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
-    cut = {2: "Something else here. Another end.\nLast line.", 3: "Begins apart.\nNext line.", 4: "", 7: "Seven."}
+    # one sentence alone is no passage, however long
+    cut = {2: "Something else here. Another end.\nLast line.", 3: "Begins apart.\nNext line.", 4: ""}
     assert {k: r["text"] for k, r in out.items()} == texts | cut
-    assert {k: r["removed_lines"] for k, r in out.items() if r["removed"]} == {2: 1, 3: 1, 4: 3, 7: 1}
+    assert {k: r["removed_lines"] for k, r in out.items() if r["removed"]} == {2: 1, 3: 1, 4: 3}
+
+
+def test_sentences_equal_plain_version(spark):
+    """Sentences within a line are cut like lines of their own."""
+    rng = random.Random(7)
+    texts = {k: " ".join(rng.choices(["One.", "Two!", "Three?", "Four four."], k=rng.randint(1, 12))) for k in range(300)}
+    lines = without_repeats({k: re.sub(r"([.!?]) ", r"\1\n", t) for k, t in texts.items()})
+    out = remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"))
+    assert {r["doc_id"]: r["text"].strip() for r in out.collect()} == {k: t.replace("\n", " ") for k, t in lines.items()}
+    assert out.where("removed_lines > 0").count() == sum(t != texts[k].replace("\n", " ") for k, t in ((k, t.replace("\n", " ")) for k, t in lines.items()))
 
 
 def test_passages_and_shards_need_no_python_in_tasks(spark, odd_docs):
