@@ -10,18 +10,22 @@ from ratinglab.session import materialize
 #: Sentences in a window.
 WINDOW = 3
 #: Sentences end at these marks if a space follows, unless a single letter comes before, or at full-width marks; the
-#: space belongs to the sentence before.
-SENTENCE_END = r"(?<=[^\s.]{2}[.!?…][\"')\]”»]?[ ]{1,4})(?=\S)|(?<=[。！？])(?=\S)"
+#: space belongs to the sentence before. Marks come first in the pattern, as they are rare and found fast.
+SENTENCE_END = r"[.!?…][\"')\]”»]? (?<=[^\s.]{2}[.!?…][\"')\]”»]? )(?=\S)|[。！？](?=\S)"
 #: Windows that make up more than one in so many are joined apart; there can't be more of them than that.
 COMMON = 1_000
 
 
 def sentences(text: Column) -> Column:
-    """Number of the line and sentence for all of ``text``, blank lines included; each line's last ends in a line break."""
+    """Number of the line and sentence for all of ``text``, blank lines included; each line's first starts with a line break."""
     return F.flatten(
         F.transform(
             F.split(text, "\n"),
-            lambda line, at: F.transform(F.split(F.concat(line, F.lit("\n")), SENTENCE_END), lambda part: F.struct(at.alias("line"), part.alias("part"))),
+            lambda line, at: F.transform(
+                # a line holds no line break, so that one can mark the ends of sentences
+                F.split(F.regexp_replace(line, SENTENCE_END, "$0\n"), "\n"),
+                lambda part, i: F.struct(at.alias("line"), F.when(i == 0, F.concat(F.lit("\n"), part)).otherwise(part).alias("part")),
+            ),
         )
     )
 
@@ -76,23 +80,25 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     passage stay as they are, as do rows with a null key; rows with the same key count as one document. Other
     columns are kept.
     """
-    # stored, so that Spark knows their size and moves no texts where it can broadcast them
-    spans = materialize(repeated_spans(docs, key, text), "spans").select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
+    spans = repeated_spans(docs, key, text).select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
     joined = docs.join(spans, docs[key] == spans["__key"], "left")
     joined = joined.withColumn("__parts", F.when(F.col("__spans").isNotNull(), sentences(docs[text])))
     n = F.size("__spans")
 
     def kept(i: Column) -> Column:
         """What lies between two removed ranges, before the first and after the last."""
-        start = F.when(i == 0, 0).otherwise(F.get("__spans", i - 1)["end"] + 1)
-        end = F.when(i == n, F.size("__parts")).otherwise(F.get("__spans", i)["start"])
+        before, after = F.get("__spans", i - 1), F.get("__spans", i)
+        start = F.when(i == 0, 0).otherwise(before["end"] + 1)
+        end = F.when(i == n, F.size("__parts")).otherwise(after["start"])
         between = F.array_join(F.slice("__parts", start + 1, end - start)["part"], "")
-        # a line whose end is removed still ends
-        cut = (i < n) & F.get("__parts", F.get("__spans", i)["end"])["part"].endswith("\n") & (between != "") & ~between.endswith("\n")
-        return F.when(cut, F.concat(F.rtrim(between), F.lit("\n"))).otherwise(between)
+        # what is left of two lines stays apart, and what is left of one line ends without a space
+        opens = (i > 0) & F.get("__parts", before["start"])["part"].startswith("\n") & (between != "") & ~between.startswith("\n")
+        closes = (i < n) & ~F.get("__parts", after["start"])["part"].startswith("\n") & F.coalesce(F.get("__parts", after["end"] + 1)["part"].startswith("\n"), F.lit(True))
+        between = F.when(closes, F.rtrim(between)).otherwise(between)
+        return F.when(opens, F.concat(F.lit("\n"), between)).otherwise(between)
 
     left = F.array_join(F.transform(F.sequence(F.lit(0), n), kept), "")
-    cleaned = F.when(F.col("__spans").isNull(), docs[text]).otherwise(F.left(left, F.char_length(left) - 1))
+    cleaned = F.when(F.col("__spans").isNull(), docs[text]).otherwise(F.substring(left, 2, 2**31 - 1))
     lines = F.transform("__spans", lambda x: F.struct(F.get("__parts", x["start"])["line"].alias("start"), F.get("__parts", x["end"])["line"].alias("end")))
     removed = F.coalesce(lines, F.array().cast("array<struct<start:int,end:int>>"))
     total = F.size(F.array_distinct(F.flatten(F.transform(removed, lambda x: F.sequence(x["start"], x["end"])))))
