@@ -45,3 +45,42 @@ def recommend(
         "movie_id",
         (F.lit(mu) + F.col("b_i") + F.coalesce(F.col("b_u"), F.lit(0.0))).alias("predicted"),
     )
+
+
+def most_rated_unseen(train: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """(user_id, rank, movie_id): the n most rated movies that each of ``users`` has no train rating for.
+
+    As with :func:`recommend`, users without any train rating get no list.
+    """
+    counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("b_i"))
+    rated = train.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    no_effect = users.select("user_id", F.lit(0.0).alias("b_u")).limit(0)
+    return recommend(rated, 0.0, counts, no_effect, n).select("user_id", "rank", "movie_id")
+
+
+def score_lists(lists: dict[str, DataFrame], liked: DataFrame) -> DataFrame:
+    """How well each list of (user_id, rank, movie_id) finds the ``liked`` (user_id, movie_id).
+
+    Returns ``list``, ``users`` (with a liked movie), ``liked`` (pairs), ``hits`` (liked pairs on the user's list),
+    ``hit_rate`` (users with a hit), ``recall`` (hits of all liked pairs) and ``mean_reciprocal_rank`` (of each
+    user's first hit, 0 without one). The last three are NULL if nobody likes a movie.
+    """
+    spark = liked.sparkSession
+    total = liked.agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("liked")).first()
+    listed = None
+    for name, rows in lists.items():
+        rows = rows.select(F.lit(name).alias("list"), "user_id", "rank", "movie_id")
+        listed = rows if listed is None else listed.unionByName(rows)
+    per_user = listed.join(liked, ["user_id", "movie_id"]).groupBy("list", "user_id").agg(F.count(F.lit(1)).alias("hits"), F.min("rank").alias("first"))
+    found = per_user.groupBy("list").agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("hit_users"), F.sum(1 / F.col("first")).alias("reciprocal"))
+    names = spark.createDataFrame([(n, total["users"], total["liked"]) for n in lists], "list string, users bigint, liked bigint")
+    scored = names.join(found, "list", "left").na.fill(0, ["hits", "hit_users", "reciprocal"])
+    return scored.select(
+        "list",
+        "users",
+        "liked",
+        "hits",
+        F.try_divide("hit_users", "users").alias("hit_rate"),
+        F.try_divide("hits", "liked").alias("recall"),
+        F.try_divide("reciprocal", "users").alias("mean_reciprocal_rank"),
+    )
