@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.plans.data import RatingData
-from ratinglab.sources import text
-from ratinglab.sources.store import commit_tables, job_root, latest_run, read_committed
+from ratinglab.session import materialize
+from ratinglab.sources import daily, text
+from ratinglab.sources.store import commit_tables, job_root, latest_run, new_run_id, read_committed
 from ratinglab.sources.upsert import merge_movies, merge_ratings, newest_ratings
 
 _WS = r"[\s\v\pZ\x{85}]"
@@ -135,3 +136,22 @@ def upsert_movie_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_root(spark, "upsert_movie_deliveries", data_dir)
     run = commit_tables(spark, root, {"movies": merged})
     return read_committed(spark, root, "movies", run)
+
+
+def apply_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the rating deliveries day by day, each to the table that the day before left; report what each changed.
+
+    The final table is committed, and every earlier state can be read with :func:`ratinglab.sources.daily.table_after`.
+    """
+    data = RatingData(spark, data_dir)
+    parsed = text.parse_rating_delivery(data.rating_lines.withColumn("day", F.to_date("received_at")))
+    parsed = materialize(parsed.repartition("day").sortWithinPartitions("day"), "parsed-lines")
+    job = job_root(spark, "apply_daily_deliveries", data_dir)
+    root = f"{job}/days/{new_run_id()}"
+    daily.start_table(data.ratings, root)
+    # one entry per calendar day
+    for row in parsed.select("day").distinct().orderBy("day").collect():
+        daily.apply_delivery(spark, root, row["day"], parsed.where(F.col("day") == F.lit(row["day"])))
+    quarantine = parsed.where("reason is not null").select("received_at", "line", "reason")
+    commit_tables(spark, job, {"ratings": daily.table_after(spark, root), "quarantine": quarantine})
+    return daily.delivery_report(spark, root, parsed)

@@ -1,54 +1,55 @@
 """Stream jobs over the delivered rating lines of a data folder.
 
-Each run takes the files of ``rating_lines`` as they are, in arrival order, and keeps its output and
-progress in a folder of its own under the session's work folder.
+Each job keeps its output and progress in one folder of its own per data folder, under the session's work
+folder. A run takes the files of ``rating_lines`` that no earlier run took, in arrival order, so a stopped job goes
+on where it was, and a new delivery must be a new file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglab.session import work_root
-from ratinglab.sources.store import new_run_id
+from ratinglab.plans.model_queries import ModelRun
+from ratinglab.sources.store import commit_tables, job_root, latest_run, read_committed
 from ratinglab.sources.tables import read_table, table_path
 from ratinglab.streaming import lines as streams
 
 
 def _places(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    """The lines to read and a new folder for the job's output.
+    """The lines to read and the folder for the job's output.
 
     The table may be one file, which Spark takes for a stream only when a pattern names it: {name} matches just that.
     """
     folder, name = table_path(data_dir, "rating_lines").rsplit("/", 1)
-    return f"{folder}/{{{name}}}", f"{work_root(spark)}/{job}/{new_run_id()}"
+    return f"{folder}/{{{name}}}", job_root(spark, job, data_dir)
 
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid ratings of the delivered lines with their first arrival."""
     source, root = _places(spark, data_dir, "stream_ingest_rating_lines")
     streams.run_ingest(spark, source, root)
-    return streams.read_batches(spark, root, "ratings")
+    return streams.ingested_ratings(spark, root)
 
 
 def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered ratings that arrived more than seven days after they were given."""
     source, root = _places(spark, data_dir, "stream_late_ratings")
     streams.run_ingest(spark, source, root)
-    return streams.read_batches(spark, root, "late")
+    return streams.late_ratings(spark, root)
 
 
 def stream_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log with every delivered rating merged in, the newest per user and movie."""
     source, root = _places(spark, data_dir, "stream_rating_upsert")
-    streams.run_upsert(spark, read_table(spark, data_dir, "ratings"), source, root)
-    return streams.latest_version(spark, root)
+    streams.run_upsert(spark, source, root)
+    return streams.upserted_ratings(spark, read_table(spark, data_dir, "ratings"), root)
 
 
 def stream_movie_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and last time of the delivered ratings per movie."""
     source, root = _places(spark, data_dir, "stream_movie_running_stats")
-    streams.run_movie_stats(spark, source, root)
-    return streams.latest_version(spark, root, "stats")
+    streams.run_upsert(spark, source, root)
+    return streams.movie_running_stats(spark, root)
 
 
 def stream_hourly_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,18 @@ def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFra
     source, root = _places(spark, data_dir, "stream_daily_counts_watermark")
     streams.run_daily_counts(spark, source, root)
     return streams.current_daily_counts(spark, root)
+
+
+def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the tuned movie + user model on delivered ratings per day, to see when it needs refitting.
+
+    The model is fitted and stored before the first line is scored; later runs use the stored one.
+    """
+    source, root = _places(spark, data_dir, "stream_model_monitor")
+    if latest_run(spark, root) is None:
+        run = ModelRun(spark, data_dir)
+        model = run.model(("movie", "user"), lam=run.best_lambda())
+        commit_tables(spark, root, {"mean": spark.createDataFrame([(model.mu,)], "mu double"), "movie": model.movie, "user": model.user})
+    mu, movie, user = (read_committed(spark, root, name) for name in ("mean", "movie", "user"))
+    streams.run_model_monitor(spark, source, root, mu.first()["mu"], movie, user)
+    return streams.daily_model_errors(spark, root)

@@ -43,7 +43,8 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     """The newest committed run under ``root``, or None when nothing was committed."""
     if not path_exists(spark, f"{root}/_commits"):
         return None
-    markers = spark.read.parquet(f"{root}/_commits/*")
+    # a stop during a commit leaves a folder without a readable file
+    markers = spark.read.schema("run string").option("recursiveFileLookup", "true").parquet(f"{root}/_commits")
     row = markers.agg(F.max("run").alias("run")).first()
     return None if row is None else row["run"]
 

@@ -46,7 +46,7 @@ def read_rating_text(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless ``::`` rating text files with the loader semantics of :func:`read_rating_text`."""
-    return read_rating_text(spark.read.text(path).withColumnRenamed("value", "line"))
+    return read_rating_text(spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line"))
 
 
 def split_movie_line(line: Column) -> tuple[Column, Column, Column]:
@@ -73,7 +73,18 @@ def read_movie_text(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def read_movie_files(spark: SparkSession, path: str) -> DataFrame:
     """Read ``::`` catalogue text files with the semantics of :func:`read_movie_text`."""
-    return read_movie_text(spark.read.text(path).withColumnRenamed("value", "line"))
+    return read_movie_text(spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line"))
+
+
+def load_text_files(spark: SparkSession, ratings_path: str, movies_path: str) -> DataFrame:
+    """Ratings with title and genres from two ``::`` text files (or folders of them).
+
+    One row per rating line that types, repeats included. A rating without a catalogue line has NULL title and genres;
+    of several catalogue lines for one movie the smallest title, then the smallest genres count.
+    """
+    listed = read_movie_files(spark, movies_path).where(F.col("movie_id").isNotNull())
+    movies = listed.groupBy("movie_id").agg(F.min(F.struct("title", "genres")).alias("m")).select("movie_id", "m.title", "m.genres")
+    return read_rating_files(spark, ratings_path).join(movies, "movie_id", "left").select(*RATING_FIELDS, "title", "genres")
 
 
 def parse_rating_delivery(lines: DataFrame) -> DataFrame:

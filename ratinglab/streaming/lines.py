@@ -2,24 +2,26 @@
 
 The source is a folder of Parquet files of ``(received_at, line)`` that
 grows as deliveries arrive; files are taken in arrival order, one per
-micro-batch by default. Every job keeps its progress in a checkpoint folder
-and writes each micro-batch's output under its batch number, overwriting
-that batch only: a micro-batch replayed after a stop rewrites exactly what
-it wrote before, so results are neither lost nor doubled.
+micro-batch by default. Every job keeps its progress in a checkpoint folder,
+so that it goes on where it stopped. What a job remembers of earlier lines is in
+Spark's state store: a micro-batch costs as much as its own lines, however
+large the tables are. Ratings are written as changes that are merged by
+minimum or maximum when read, so a micro-batch that is repeated after a stop
+neither loses nor doubles anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ratinglab.session import path_exists
 from ratinglab.sources.tables import LINES_SCHEMA
 from ratinglab.sources.text import RATING_FIELDS, distinct_delivered_ratings, parse_rating_delivery
-from ratinglab.sources.upsert import merge_ratings, newest_ratings
+from ratinglab.sources.upsert import merge_ratings
 
+RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 LATE_AFTER_SECONDS = 7 * 24 * 3600
 
 
@@ -37,153 +39,119 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
 
-def _earlier_batches(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (partition-pruned), or None if nothing was written yet.
-
-    Any other failure to read stops the batch, so that a restart repeats it with all earlier rows.
-    """
+def _read(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """What micro-batches wrote to ``table``; no rows if the first one was stopped, or none ran yet."""
+    schema = f"{schema}, batch_id bigint"
     if not path_exists(spark, f"{root}/{table}"):
-        return None
-    return spark.read.parquet(f"{root}/{table}").where(F.col("batch_id") < batch_id)
-
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{table}")
 
-def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Everything written to ``table`` by the micro-batches so far."""
-    return spark.read.parquet(f"{root}/{table}").drop("batch_id")
 
-
-def _run(query_builder: Callable[[], object], checkpoint: str) -> None:
-    query = query_builder()
+def _run(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Work off everything that has arrived, then stop."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.processAllAvailable()
     finally:
         query.stop()
 
 
+def _run_changes(rows: DataFrame, root: str, table: str) -> None:
+    """Append the rows that each micro-batch changed; readers must not mind repeated ones."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(_batch_path(root, table, batch_id))
+
+    _run(rows.writeStream.outputMode("update").foreachBatch(write_batch), f"{root}/_checkpoint/{table}")
+
+
+def _run_quarantine(parsed: DataFrame, root: str) -> None:
+    """Store each invalid line once, with its reason; the sink keeps a log of the files that count."""
+    invalid = parsed.where(F.col("reason").isNotNull()).select("received_at", "line", "reason")
+    _run(invalid.writeStream.format("parquet").option("path", f"{root}/quarantine"), f"{root}/_checkpoint/quarantine")
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("received_at timestamp, line string, reason string").parquet(f"{root}/quarantine")
+
+
+def first_arrivals(parsed: DataFrame) -> DataFrame:
+    """Each distinct valid rating with its earliest arrival, kept in the state store."""
+    return distinct_delivered_ratings(parsed).select(*RATING_FIELDS, "received_at")
+
+
 def run_ingest(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> None:
     """Parse, validate and deduplicate lines as they arrive.
 
-    Per micro-batch: valid ratings not written by an earlier batch are
-    appended to ``ratings`` (earliest arrival within the batch), invalid
-    lines go to ``quarantine`` with their reason, and ratings that arrive
-    more than seven days after they were given also go to ``late``.
+    Invalid lines go to ``quarantine`` with their reason; :func:`ingested_ratings` reads the valid ones.
     """
+    parsed = parse_rating_delivery(line_stream(spark, source_dir, files_per_batch))
+    _run_quarantine(parsed, root)
+    _run_changes(first_arrivals(parsed), root, "ratings")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_rating_delivery(batch).persist()
-        fresh = distinct_delivered_ratings(parsed)
-        earlier = _earlier_batches(spark, root, "ratings", batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select(*RATING_FIELDS), RATING_FIELDS, "left_anti")
-        fresh = fresh.persist()
-        fresh.write.mode("overwrite").parquet(_batch_path(root, "ratings", batch_id))
-        late = fresh.withColumn(
-            "delay_seconds", F.unix_timestamp("received_at") - F.col("rated_at")
-        ).where(F.col("delay_seconds") > LATE_AFTER_SECONDS)
-        late.write.mode("overwrite").parquet(_batch_path(root, "late", batch_id))
-        parsed.where(F.col("reason").isNotNull()).select("received_at", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(_batch_path(root, "quarantine", batch_id))
-        fresh.unpersist()
-        parsed.unpersist()
-
-    checkpoint = f"{root}/_checkpoint"
-    _run(
-        lambda: line_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(),
-        checkpoint,
-    )
 
+def ingested_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct valid rating with its earliest arrival, whatever the order of arrival."""
+    written = _read(spark, root, "ratings", f"{RATING_SCHEMA}, received_at timestamp")
+    return written.groupBy(*RATING_FIELDS).agg(F.min("received_at").alias("received_at"))
 
-def run_upsert(
-    spark: SparkSession, base: DataFrame, source_dir: str, root: str, files_per_batch: int = 1
-) -> None:
-    """Merge each micro-batch of valid lines into the rating table.
 
-    Batch k reads the table version of batch k − 1 (``base`` before the
-    first) and writes version k; the merge is order-independent, so the
-    final version equals one merge with the whole delivery.
-    """
+def late_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ingested ratings that arrived more than seven days after they were given, with the delay."""
+    delayed = ingested_ratings(spark, root).withColumn("delay_seconds", F.unix_timestamp("received_at") - F.col("rated_at"))
+    return delayed.where(F.col("delay_seconds") > LATE_AFTER_SECONDS)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_rating_delivery(batch).persist()
-        delivered = distinct_delivered_ratings(parsed)
-        earlier = _earlier_batches(spark, root, "versions", batch_id)
-        if earlier is None or earlier.select("batch_id").limit(1).count() == 0:
-            current = base.select(*RATING_FIELDS)
-            merged = merge_ratings(current, delivered)
-        else:
-            last = earlier.agg(F.max("batch_id")).first()[0]
-            previous = spark.read.parquet(_batch_path(root, "versions", last))
-            merged = newest_ratings(
-                previous.drop("batch_id").unionByName(delivered.select(*RATING_FIELDS, F.lit("delivery").alias("source")))
-            )
-        merged.write.mode("overwrite").parquet(_batch_path(root, "versions", batch_id))
-        parsed.where(F.col("reason").isNotNull()).select("received_at", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(_batch_path(root, "quarantine", batch_id))
-        parsed.unpersist()
-
-    checkpoint = f"{root}/_checkpoint"
-    _run(
-        lambda: line_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(),
-        checkpoint,
-    )
 
+def run_upsert(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> None:
+    """Keep the newest delivered rating of each user and movie; :func:`upserted_ratings` merges them into a log.
 
-def latest_version(spark: SparkSession, root: str, table: str = "versions") -> DataFrame:
-    """The table written by the last micro-batch."""
-    written = spark.read.parquet(f"{root}/{table}")
-    last = written.agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(_batch_path(root, table, last))
+    Invalid lines go to ``quarantine`` with their reason.
+    """
+    parsed = parse_rating_delivery(line_stream(spark, source_dir, files_per_batch))
+    _run_quarantine(parsed, root)
+    newest = F.max(F.struct("rated_at", "rating")).alias("newest")
+    pairs = parsed.where(F.col("reason").isNull()).groupBy("user_id", "movie_id").agg(newest)
+    _run_changes(pairs.select("user_id", "movie_id", "newest.rating", "newest.rated_at"), root, "changes")
 
 
-def run_movie_stats(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> None:
-    """Keep per-movie count, mean and last rating time up to date as lines arrive.
+def upserted_ratings(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
+    """The log ``base`` with all delivered ratings merged in, as one merge of the whole delivery gives it."""
+    return merge_ratings(base, _read(spark, root, "changes", RATING_SCHEMA))
 
-    Each (user, movie) counts once with its newest delivered rating: batch k
-    merges its valid lines into the pair table of batch k − 1 and rewrites
-    the per-movie statistics from it.
-    """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        delivered = distinct_delivered_ratings(parse_rating_delivery(batch))
-        earlier = _earlier_batches(spark, root, "pairs", batch_id)
-        if earlier is None or earlier.select("batch_id").limit(1).count() == 0:
-            previous = None
-        else:
-            last = earlier.agg(F.max("batch_id")).first()[0]
-            previous = spark.read.parquet(_batch_path(root, "pairs", last))
-        rows = delivered.select("user_id", "movie_id", "rating", "rated_at")
-        if previous is not None:
-            rows = rows.unionByName(previous.select("user_id", "movie_id", "rating", "rated_at"))
-        best = F.max(F.struct(F.col("rated_at"), F.col("rating"))).alias("b")
-        pairs = rows.groupBy("user_id", "movie_id").agg(best).select(
-            "user_id", "movie_id", "b.rating", "b.rated_at"
-        )
-        pairs = pairs.persist()
-        pairs.write.mode("overwrite").parquet(_batch_path(root, "pairs", batch_id))
-        movie_summary(pairs).write.mode("overwrite").parquet(_batch_path(root, "stats", batch_id))
-        pairs.unpersist()
-
-    checkpoint = f"{root}/_checkpoint"
-    _run(
-        lambda: line_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(),
-        checkpoint,
+def run_model_monitor(
+    spark: SparkSession, source_dir: str, root: str, mu: float, movie: DataFrame, user: DataFrame, files_per_batch: int = 1
+) -> None:
+    """Score each delivered rating with a fitted model as it arrives.
+
+    ``movie`` has (movie_id, b_i) and ``user`` (user_id, b_u); they must not change while the job's folder is in use.
+    """
+    fresh = first_arrivals(parse_rating_delivery(line_stream(spark, source_dir, files_per_batch)))
+    scored = fresh.join(movie.select("movie_id", "b_i"), "movie_id", "left").join(user.select("user_id", "b_u"), "user_id", "left")
+    prediction = F.lit(mu) + F.coalesce("b_i", F.lit(0.0)) + F.coalesce("b_u", F.lit(0.0))
+    unseen = F.col("b_i").isNull() | F.col("b_u").isNull()
+    _run_changes(scored.select(*RATING_FIELDS, "received_at", (F.col("rating") - prediction).alias("error"), unseen.alias("unseen")), root, "scored")
+
+
+def daily_model_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of first arrival: scored ratings, those with an unknown user or movie, RMSE and mean error."""
+    written = _read(spark, root, "scored", f"{RATING_SCHEMA}, received_at timestamp, error double, unseen boolean")
+    once = written.groupBy(*RATING_FIELDS).agg(F.min("received_at").alias("received_at"), F.first("error").alias("error"), F.first("unseen").alias("unseen"))
+    return once.groupBy(F.to_date("received_at").alias("received_date")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("unseen").alias("unseen"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        F.avg("error").alias("mean_error"),
     )
 
 
+def movie_running_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics per movie over the newest delivered rating of each user and movie, as :func:`run_upsert` keeps them."""
+    newest = F.max(F.struct("rated_at", "rating")).alias("newest")
+    pairs = _read(spark, root, "changes", RATING_SCHEMA).groupBy("user_id", "movie_id").agg(newest)
+    return movie_summary(pairs.select("user_id", "movie_id", "newest.rating", "newest.rated_at"))
+
+
 def movie_summary(pairs: DataFrame) -> DataFrame:
     """(movie_id, n, mean_rating, last_rated_at) over one rating per (user, movie)."""
     return pairs.groupBy("movie_id").agg(
@@ -197,15 +165,7 @@ def _run_counts(counts: DataFrame, root: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
 
-    checkpoint = f"{root}/_checkpoint"
-    _run(
-        lambda: counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(),
-        checkpoint,
-    )
+    _run(counts.writeStream.outputMode("update").foreachBatch(write_batch), f"{root}/_checkpoint")
 
 
 def _current_counts(spark: SparkSession, root: str, window: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratinglab.operators.split import cold_start_split, stratified_split
 from ratinglab.plans import ingest_queries, model_queries, prep_queries, report_queries
-from ratinglab.sources.store import job_root, read_committed
+from ratinglab.sources.store import job_root, new_run_id, read_committed
 from ratinglab.sources.text import distinct_delivered_ratings, parse_rating_delivery, read_movie_text, read_rating_text
 from ratinglab.sources.upsert import merge_ratings
 from ratinglab.streaming import lines as streams
@@ -46,27 +48,34 @@ def test_second_delivery_builds_on_the_first(spark, tmp_path):
     assert {tuple(r) for r in ingest_queries.upsert_rating_deliveries(spark, folder).collect()} == want
 
 
-def test_failed_read_stops_the_stream_and_a_restart_loses_nothing(spark, tmp_path, monkeypatch):
+def test_failed_write_stops_the_stream_and_a_restart_loses_nothing(spark, tmp_path, monkeypatch):
     source, root = f"{tmp_path}/source", f"{tmp_path}/out"
     base = spark.createDataFrame([(1, 10, 1.0, 5), (7, 10, 2.0, 5)], "user_id bigint, movie_id bigint, rating double, rated_at bigint")
     _write_day(spark, source, 0)
-    streams.run_upsert(spark, base, source, root)
+    streams.run_upsert(spark, source, root)
     _write_day(spark, source, 1)
     _write_day(spark, source, 2)
-    read = DataFrameReader.parquet
+    write = DataFrameWriter.parquet
 
-    def failing(self, *paths, **options):
-        if "versions" in str(paths):
+    def failing(self, path, *args, **options):
+        if "changes" in path:
+            write(self, path, *args, **options)
             raise OSError("the storage did not answer")
-        return read(self, *paths, **options)
+        return write(self, path, *args, **options)
 
-    monkeypatch.setattr(DataFrameReader, "parquet", failing)
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
     with pytest.raises(Exception, match="did not answer"):
-        streams.run_upsert(spark, base, source, root)
-    monkeypatch.setattr(DataFrameReader, "parquet", read)
-    streams.run_upsert(spark, base, source, root)
+        streams.run_upsert(spark, source, root)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    streams.run_upsert(spark, source, root)
     want = merge_ratings(base, distinct_delivered_ratings(parse_rating_delivery(_all_lines(spark))))
-    assert {tuple(r) for r in streams.latest_version(spark, root).select(want.columns).collect()} == {tuple(r) for r in want.collect()}
+    assert {tuple(r) for r in streams.upserted_ratings(spark, base, root).select(want.columns).collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_merge_goes_on_after_a_stop_in_its_first_commit(spark, tmp_path):
+    folder = write_folder(spark, str(tmp_path), [(1, 1, 4.0, 10)], [("2009-01-01", "1::1::2::20")])
+    os.makedirs(f"{job_root(spark, 'upsert_rating_deliveries', folder)}/_commits/{new_run_id()}/_temporary/0")
+    assert [tuple(r) for r in ingest_queries.upsert_rating_deliveries(spark, folder).collect()] == [(1, 1, 2.0, 20, "delivery")]
 
 
 def test_numbers_are_finite_and_end_where_the_field_ends(spark):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.plans import stream_queries
@@ -43,12 +46,12 @@ def test_ingest_restart_gives_batch_rows(spark):
     _write_day(spark, source, 1)
     _write_day(spark, source, 2)
     streams.run_ingest(spark, source, root)
-    got = streams.read_batches(spark, root, "ratings")
+    got = streams.ingested_ratings(spark, root)
     want = distinct_delivered_ratings(parse_rating_delivery(_all_lines(spark)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    late = streams.read_batches(spark, root, "late").collect()
+    late = streams.late_ratings(spark, root).collect()
     assert [(r["user_id"], r["movie_id"]) for r in late] == [(3, 11)]
-    assert streams.read_batches(spark, root, "quarantine").count() == 1
+    assert streams.read_quarantine(spark, root).count() == 1
 
 
 def test_upsert_stream_equals_one_merge(spark):
@@ -60,8 +63,8 @@ def test_upsert_stream_equals_one_merge(spark):
     )
     for i in range(3):
         _write_day(spark, source, i)
-        streams.run_upsert(spark, base, source, root)
-    got = streams.latest_version(spark, root)
+        streams.run_upsert(spark, source, root)
+    got = streams.upserted_ratings(spark, base, root)
     want = merge_ratings(base, distinct_delivered_ratings(parse_rating_delivery(_all_lines(spark))))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -71,8 +74,8 @@ def test_running_stats_and_hourly_counts(spark):
     source, root = f"{scratch}/source", f"{scratch}/out"
     for i in range(3):
         _write_day(spark, source, i)
-    streams.run_movie_stats(spark, source, root)
-    stats = {r["movie_id"]: (r["n"], r["mean_rating"]) for r in streams.latest_version(spark, root, "stats").collect()}
+    streams.run_upsert(spark, source, root)
+    stats = {r["movie_id"]: (r["n"], r["mean_rating"]) for r in streams.movie_running_stats(spark, root).collect()}
     assert stats == {10: (2, 3.5), 11: (1, 3.5), 12: (1, 1.0)}
     streams.run_hourly_counts(spark, source, f"{scratch}/hourly")
     hourly = streams.current_hourly_counts(spark, f"{scratch}/hourly")
@@ -80,6 +83,45 @@ def test_running_stats_and_hourly_counts(spark):
     assert hourly.agg(F.sum("invalid_lines")).first()[0] == 1
 
 
+def test_first_arrival_counts_whatever_the_order(spark):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, root = f"{scratch}/source", f"{scratch}/out"
+    for i in (2, 1, 0):
+        _write_day(spark, source, i)
+        streams.run_ingest(spark, source, root)
+    want = distinct_delivered_ratings(parse_rating_delivery(_all_lines(spark)))
+    assert {tuple(r) for r in streams.ingested_ratings(spark, root).collect()} == {tuple(r) for r in want.collect()}
+
+
+@pytest.mark.parametrize("table", ["ratings", "quarantine"])
+def test_ingest_stopped_in_its_first_write_goes_on(spark, table):
+    """A stop can leave a folder that holds nothing but temporary files."""
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, root = f"{scratch}/source", f"{scratch}/out"
+    os.makedirs(f"{root}/{table}/_temporary/0")
+    assert streams.ingested_ratings(spark, root).count() == 0
+    for i in range(3):
+        _write_day(spark, source, i)
+    streams.run_ingest(spark, source, root)
+    assert streams.ingested_ratings(spark, root).count() == distinct_delivered_ratings(parse_rating_delivery(_all_lines(spark))).count()
+    assert streams.read_quarantine(spark, root).count() == 1
+
+
+def test_model_monitor_scores_each_rating_once(spark):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, root = f"{scratch}/source", f"{scratch}/out"
+    movie = spark.createDataFrame([(10, 0.5), (11, -1.0)], "movie_id long, b_i double")
+    user = spark.createDataFrame([(1, 0.25), (3, 0.0)], "user_id long, b_u double")
+    for i in range(3):
+        _write_day(spark, source, i)
+        streams.run_model_monitor(spark, source, root, 3.0, movie, user)
+    rows = {str(r["received_date"]): tuple(r)[1:] for r in streams.daily_model_errors(spark, root).collect()}
+    # errors by day: 4 - 3.75 and 5 - 3.5; 2 - 3.75 and 3.5 - 2; 1 - 3
+    assert rows["2009-01-01"] == pytest.approx((2, 1, math.sqrt((0.25**2 + 1.5**2) / 2), 0.875))
+    assert rows["2009-01-02"] == pytest.approx((2, 0, math.sqrt((1.75**2 + 1.5**2) / 2), -0.125))
+    assert rows["2009-01-03"] == pytest.approx((1, 1, 2.0, -2.0)) and len(rows) == 3
+
+
 def test_rating_dated_in_the_future_does_not_stop_the_daily_counts(spark):
     """The first file holds a made-up rating dated 2099; those of the following days still count."""
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
