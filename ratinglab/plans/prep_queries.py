@@ -138,18 +138,22 @@ FROM usable WHERE movie_id NOT IN (SELECT movie_id FROM movies) GROUP BY movie_i
 
 
 def split_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of the split invariants; all zero on a correct split.
+    """Violation counts of the split invariants; all zero on a correct split."""
+    data = RatingData(spark, data_dir)
+    return split_violations(data.usable, data.flagged)
+
+
+def split_violations(usable: DataFrame, split: DataFrame) -> DataFrame:
+    """How often ``split`` breaks each of five rules for a split of the ``usable`` ratings.
 
     Each check is one aggregate over the split, so nothing but the five
     counts reaches the driver.
     """
-    data = RatingData(spark, data_dir)
     key = ["user_id", "movie_id"]
-    split = data.flagged
     per_pair = split.groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("split").alias("splits")
     )
-    pairs = data.usable.select(*key).withColumn("usable", F.lit(True)).join(per_pair, key, "full")
+    pairs = usable.select(*key).withColumn("usable", F.lit(True)).join(per_pair, key, "full")
     lost_or_added = pairs.agg(
         F.sum(
             F.when(F.col("rows").isNull(), 1)
