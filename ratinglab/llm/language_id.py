@@ -8,12 +8,12 @@ one by one, largest share first, while the likelihood grows by more than a penal
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from ratinglab.llm.shingles import words_by_span
 UNDETERMINED = "und"
 FEATURES = 1 << 16
 ROUNDS = 12
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 _IS_LETTER = np.zeros(256, bool)

@@ -98,17 +98,19 @@ def link_vectors(
     Returns for every row ``key``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest key reachable by links, itself included) and ``kept`` (whether it is that key). Vectors
     that are null, zero, of another length than most, with null or non-finite components, or without a
-    label link with nothing. Equal vectors of a label are compared as one and counted as many. Links
+    label link with nothing. Equal vectors of a label are compared as one and counted as many; a repeated
+    row is one vector, whose result each of its rows carries. Links
     between components that no pass has joined would be missed; inside a component all are counted.
     Unless given, the number of ``passes`` follows from the size of the largest label.
     """
     rows = usable_vectors(table, vector, {key: "id", label: "label"}).where("label is not null")
     rows = rows.withColumn("digest", F.sha2(F.to_json("vector"), 256))
-    classes = materialize(rows.groupBy("label", "digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
+    classes = materialize(rows.groupBy("label", "digest").agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies")), "classes")
     if passes is None:
         largest = classes.groupBy("label").count().agg(F.max("count")).first()[0]
         passes = passes_needed(largest or 0, threshold)
-    distinct = rows.join(classes.select("label", "digest", "id"), ["label", "digest", "id"], "left_semi").select("label", "id", "vector")
+    own = ["label", "digest", "id"]
+    distinct = rows.join(classes.select(*own), own, "left_semi").dropDuplicates(own).select("label", "id", "vector")
     element, kind = table.schema[vector].dataType.simpleString(), table.schema[label].dataType.simpleString()
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +149,7 @@ def link_vectors(
 
     found = classes.join(counted, "id", "left").join(labels.withColumnRenamed("node", "id"), "id", "left")
     found = found.select("label", "digest", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    linked = rows.select("label", "digest", "id").join(found, ["label", "digest"]).select("id", "n_links", "component_id")
+    linked = rows.select("label", "digest", "id").join(found, ["label", "digest"]).groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     every = table.select(table[key].alias("id")).join(linked, "id", "left")
     component = F.coalesce("component_id", "id")
     return every.select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))

@@ -95,6 +95,8 @@ def search_vectors(table: DataFrame, is_query: Column, k: int = 20, key: str = "
     another length than most, or with null or non-finite components take no part. Every vector is
     indexed; the codebooks are fitted on the SAMPLE_ROWS vectors with the smallest key hashes.
 
+    Repeated rows count once, as queries and as neighbours.
+
     Of equal vectors only the ``k`` + 1 smallest keys can be among anyone's nearest, and equal queries
     are searched once, so that a very common vector costs no more than others.
     """
@@ -102,8 +104,8 @@ def search_vectors(table: DataFrame, is_query: Column, k: int = 20, key: str = "
     rows = rows.withColumn("digest", F.sha2(F.to_json("vector"), 256))
     spark = table.sparkSession
     same = Window.partitionBy("digest").orderBy("id")
-    entries = rows.select("digest", "id", "vector").withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-    entries = materialize(entries.drop("copy"), "entries")
+    entries = rows.select("digest", "id", "vector").withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= k + 1)
+    entries = materialize(entries.drop("copy").dropDuplicates(["digest", "id"]), "entries")
     sample = to_matrix(entries.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"])
     result = "query_id bigint, rank int, " + f"`{key}` bigint, score double"
     if not len(sample):
@@ -153,6 +155,6 @@ def search_vectors(table: DataFrame, is_query: Column, k: int = 20, key: str = "
     found = asking.groupBy(*by).cogroup(dealt.groupBy(*by)).applyInArrow(lambda a, b: rank_entries(a, b, k + 1), "query string, id bigint, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     found = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).drop("place")
-    pairs = asked.select(F.col("digest").alias("query"), F.col("id").alias("query_id")).join(found, "query").where("id <> query_id")
+    pairs = asked.select(F.col("digest").alias("query"), F.col("id").alias("query_id")).distinct().join(found, "query").where("id <> query_id")
     ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")

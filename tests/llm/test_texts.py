@@ -138,6 +138,12 @@ def test_passages_and_shards_need_no_python_in_tasks(spark, odd_docs):
         assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_numerals_are_no_letters(spark, documents):
+    docs = spark.createDataFrame([(1, "\u00bd \u00b2 \u2167 12"), (2, "\u00bd a")], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, train_language_model(documents)).collect()}
+    assert found[1] == "und" and found[2] != "und"
+
+
 def test_languages_of_held_out_documents(documents, odd_docs):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = train_language_model(documents.where(~held_out))

@@ -52,6 +52,15 @@ def test_search_in_tiny_tables(spark):
     assert search_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    table, _ = vector_table(spark, {1: [1.0] * 16, 2: [2.0] * 16, 3: [1.0] * 16, 4: [-1.0] * 16})
+    twice = table.unionByName(table.where("vec_id in (1, 2)"))
+    rows = search_vectors(twice, F.col("vec_id") == 1).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in rows] == [(1, 2), (2, 3), (3, 4)]
+    linked = sorted(tuple(r) for r in link_vectors(twice).where("vec_id < 10").collect())
+    assert linked == [(1, 2, 1, True)] * 2 + [(2, 2, 1, False)] * 2 + [(3, 2, 1, False), (4, 0, 4, True)]
+
+
 def test_pairs_come_in_order_of_summed_distance():
     rng = np.random.default_rng(2)
     first, second = rng.random(9), rng.random(7)
