@@ -26,6 +26,8 @@ from ratinglab.llm.units import MEMO_ENTRIES, UnitMemo, load_tokenizer, split_wo
 from ratinglab.session import materialize
 
 SEQUENCE_TOKENS = 4096
+#: Texts cut into words at a time; their words take many times that in memory, beside those that are kept.
+PART_BYTES = 1 << 20
 _LETTERS_OR_OTHERS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
 
@@ -111,7 +113,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, key: str,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(tokenizer_file), struct.pack("<I", end_id)
-        for batch in in_chunks(batches, "text"):
+        for batch in in_chunks(batches, "text", PART_BYTES):
             units = [split_words(t or "") for t in batch.column("text").to_pylist()]
             known, rows, out = encoder.words.look_up(units), [], []
             for row, own in enumerate(units):
