@@ -16,6 +16,10 @@ from ratinglab.llm.packing import pack_documents
 from ratinglab.llm.queries import END_ID, tokenizer_file
 from ratinglab.session import materialize
 
+#: Texts that fit the learned languages less than this are in none of them. Other languages lie near -4 with a model
+#: of a million letters, known ones above 1; with few labelled letters the model is unsure, and all texts stay.
+LOWEST_FIT = -1.0
+
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is not in ``dropped``.
@@ -26,11 +30,13 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is found, as they have no text or no letters; ``lang`` is left as it is.
+    """Drop documents in no language: without letters, or unlike every language of the labelled documents.
 
-    Rows with one id are one document, which stays if any of them has a language. Rows without an id stay.
+    ``lang`` is left as it is. Rows with one id are one document, which stays if any of them has a
+    language. Rows without an id stay.
     """
-    found = identify_languages(docs, train_language_model(docs)).groupBy("doc_id").agg(F.bool_and(F.col("lang_pred") == UNDETERMINED).alias("unknown"))
+    unknown = (F.col("lang_pred") == UNDETERMINED) | (F.col("fit") < LOWEST_FIT)
+    found = identify_languages(docs, train_language_model(docs)).groupBy("doc_id").agg(F.bool_and(unknown).alias("unknown"))
     return without(docs, found.where("unknown"))
 
 

@@ -4,6 +4,9 @@ Training counts byte trigrams per language over all labelled texts. A document i
 each of its words comes from one of the languages, with the likelihood of the word's trigrams. An
 expectation-maximisation loop estimates the share of every language; languages are added to the set
 one by one, largest share first, while the likelihood grows by more than a penalty.
+
+How well the mixture explains a text tells whether it is in any learned language at all: if trigrams
+drawn evenly would explain it better, it is not.
 """
 
 from __future__ import annotations
@@ -78,14 +81,24 @@ def train_language_model(labelled: DataFrame, text: str = "text", language: str
     return LanguageModel(languages, log_p)
 
 
-def word_likelihoods(data: np.ndarray, offsets: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Likelihood of each word by language, relative to its best language, and the bounds of the texts."""
+def word_likelihoods(data: np.ndarray, offsets: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Likelihood of each word by language, relative to its best language, and the bounds of the texts.
+
+    Then for each word its letters and by how much its best language explains it better than trigrams
+    drawn evenly (a difference of logarithms).
+    """
     found, places = [np.empty((0, len(model.languages)), np.float32)], [np.empty(0, np.int64)]
+    letters, gains = [np.empty(0, np.int64)], [np.empty(0)]
     for part, _, begins, start in words_by_span(data, offsets):
-        log_p = np.add.reduceat(model.log_p[trigrams(part)], begins, axis=0)
-        found.append(np.exp(log_p - log_p.max(1, keepdims=True)))
+        classes = trigrams(part)
+        log_p = np.add.reduceat(model.log_p[classes], begins, axis=0)
+        best = log_p.max(1)
+        found.append(np.exp(log_p - best[:, None]))
         places.append(begins + start)
-    return np.maximum(np.concatenate(found), np.float32(1e-12)), np.searchsorted(np.concatenate(places), offsets)
+        letters.append(np.add.reduceat((classes < FEATURES).astype(np.int64), begins))
+        gains.append(best + letters[-1] * np.log(FEATURES))
+    words = np.maximum(np.concatenate(found), np.float32(1e-12))
+    return words, np.searchsorted(np.concatenate(places), offsets), np.concatenate(letters), np.concatenate(gains)
 
 
 def mixture_shares(words: np.ndarray, sizes: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,12 +113,12 @@ def mixture_shares(words: np.ndarray, sizes: np.ndarray, allowed: np.ndarray) ->
     return shares, np.add.reduceat(np.log(total, dtype=np.float64), starts)
 
 
-def language_sets(words: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
-    """Shares by text over the language set of best penalised likelihood; zero outside the set."""
+def language_sets(words: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Shares by text over the language set of best penalised likelihood, zero outside the set, and its log likelihood."""
     n, width = len(sizes), words.shape[1]
     full, _ = mixture_shares(words, sizes, np.ones((n, width), bool))
     order = np.argsort(-full, axis=1, kind="stable")
-    best, best_value = np.zeros((n, width), np.float32), np.full(n, -np.inf)
+    best, best_value, likelihood = np.zeros((n, width), np.float32), np.full(n, -np.inf), np.zeros(n)
     active = np.arange(n)
     for k in range(1, width + 1):
         allowed = np.zeros((len(active), width), bool)
@@ -113,36 +126,43 @@ def language_sets(words: np.ndarray, sizes: np.ndarray, penalty: float) -> np.nd
         chosen = np.zeros(n, bool)
         chosen[active] = True
         own = words if chosen.all() else words[np.repeat(chosen, sizes)]
-        shares, value = mixture_shares(own, sizes[active], allowed)
-        value -= penalty * k * np.log(sizes[active] + 1)
+        shares, unpenalised = mixture_shares(own, sizes[active], allowed)
+        value = unpenalised - penalty * k * np.log(sizes[active] + 1)
         better = value > best_value[active]
         active = active[better]
         if not len(active):
             break
-        best[active], best_value[active] = shares[better], value[better]
-    return best
+        best[active], best_value[active], likelihood[active] = shares[better], value[better], unpenalised[better]
+    return best, likelihood
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text", penalty: float = 2.0) -> DataFrame:
     """The languages of every whole text.
 
     Returns ``key``, ``languages`` (array of language and share, largest first), ``lang_pred`` (the
-    language with the largest share) and ``score`` (that share, 0 to 1). A text that is null or has no
-    letter, and every text under a model without languages, gets ``und``, score 0 and no languages.
+    language with the largest share), ``score`` (that share, 0 to 1) and ``fit``: by how much, per letter
+    byte and as a difference of logarithms, this mixture explains the text better than trigrams drawn
+    evenly. Well below zero the text is in none of the languages. A text that is null or has no letter, and
+    every text under a model without languages, gets ``und``, score 0, no languages and no fit.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text"):
             data, offsets = text_buffers(batch.column("text"))
-            found = [[] for _ in range(batch.num_rows)]
+            found, fit = [[] for _ in range(batch.num_rows)], [None] * batch.num_rows
             if model.languages:
-                words, bounds = word_likelihoods(data, offsets, model)
+                words, bounds, letters, gains = word_likelihoods(data, offsets, model)
                 sizes = np.diff(bounds)
                 filled = np.flatnonzero(sizes)
-                shares = language_sets(words, sizes[filled], penalty) if len(filled) else []
+                shares, gain, letters_in = [], [], []
+                if len(filled):
+                    shares, likelihood = language_sets(words, sizes[filled], penalty)
+                    gain = likelihood + np.add.reduceat(gains, bounds[filled])
+                    letters_in = np.add.reduceat(letters, bounds[filled])
                 texts = batch.column("text")
-                for row, own in zip(filled.tolist(), shares, strict=True):
+                for row, own, above, n in zip(filled.tolist(), shares, gain, letters_in, strict=True):
                     if _LETTER.search(texts[row].as_py()):
+                        fit[row] = float(above / n)
                         found[row] = [{"lang": model.languages[i], "share": min(1.0, float(own[i]))} for i in np.argsort(-own, kind="stable") if own[i] > 0]
             first = [f[0] if f else {"lang": UNDETERMINED, "share": 0.0} for f in found]
             yield pa.RecordBatch.from_arrays(
@@ -151,9 +171,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
                     pa.array(found, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))),
                     pa.array([f["lang"] for f in first], pa.string()),
                     pa.array([f["share"] for f in first], pa.float64()),
+                    pa.array(fit, pa.float64()),
                 ],
-                names=[key, "languages", "lang_pred", "score"],
+                names=[key, "languages", "lang_pred", "score", "fit"],
             )
 
-    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, languages array<struct<lang: string, share: double>>, lang_pred string, score double"
+    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, languages array<struct<lang: string, share: double>>, lang_pred string, score double, fit double"
     return docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(identify, schema)

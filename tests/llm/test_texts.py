@@ -209,3 +209,15 @@ def test_moves_keep_sizes():
         change[at] -= end - first
         change[to] += end - first
     assert not any(change.values()) and full == {1}
+
+
+def test_texts_in_no_learned_language_do_not_fit(spark, documents):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_language_model(documents.where(~held_out))
+    known = identify_languages(documents.where(held_out), model).select("fit").collect()
+    assert all(r["fit"] > 1 for r in known)
+    # made up: Greek, letters without a language, encoded bytes, numbers only
+    texts = ["Το κείμενο αυτό δεν μοιάζει με τα άλλα", "xq zvkj wqpt jjxk qzzv bvxq kqjw", "TWFuIGlzIGRpc3Rpbmd1aXNoZWQsIG5vdCBvbmx5", "12 34"]
+    found = identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), model)
+    fits = [r["fit"] for r in found.orderBy("doc_id").collect()]
+    assert all(f < -1 for f in fits[:3]) and fits[3] is None
