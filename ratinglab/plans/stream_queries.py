@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratinglab.operators.sessions import rating_sessions
 from ratinglab.plans.model_queries import ModelRun
 from ratinglab.sources.store import commit_tables, job_root, latest_run, read_committed
 from ratinglab.sources.tables import read_table, table_path
@@ -38,6 +39,13 @@ def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.late_ratings(spark, root)
 
 
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sittings of the delivered ratings; one that arrives late can join two that were apart."""
+    source, root = _places(spark, data_dir, "stream_user_sessions")
+    streams.run_ingest(spark, source, root)
+    return rating_sessions(streams.ingested_ratings(spark, root))
+
+
 def stream_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log with every delivered rating merged in, the newest per user and movie."""
     source, root = _places(spark, data_dir, "stream_rating_upsert")
