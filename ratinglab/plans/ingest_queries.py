@@ -15,6 +15,7 @@ from ratinglab.session import materialize
 from ratinglab.sources import daily, text
 from ratinglab.sources.store import commit_tables, job_root, latest_run, new_run_id, read_committed
 from ratinglab.sources.upsert import merge_movies, merge_ratings, newest_ratings
+from ratinglab.sources.versions import catalogue_versions
 
 _WS = r"[\s\v\pZ\x{85}]"
 
@@ -77,6 +78,33 @@ FROM (
   FROM split2) AS f
 """
 
+CATALOGUE_HISTORY_SQL = f"""
+WITH clean AS (
+  SELECT received_at, regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', '') AS l FROM movie_lines
+), halves AS (
+  SELECT received_at, l, string_split(l, '::') AS p FROM clean
+), fields AS (
+  SELECT received_at, l, regexp_replace(p[1], '^{_WS}+|{_WS}+$', '', 'g') AS id, coalesce(p[2], '') AS title,
+    coalesce(array_to_string(p[3:], '::'), '') AS genres
+  FROM halves
+), valid AS (
+  SELECT CAST(id AS BIGINT) AS movie_id, received_at, l, title, genres FROM fields
+  WHERE regexp_full_match(id, '[+-]?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+    AND regexp_replace(title, '{_WS}+', '', 'g') <> ''
+), entries AS (
+  SELECT movie_id, title, genres, CAST(NULL AS TIMESTAMP) AS valid_from FROM movies
+  UNION ALL
+  SELECT movie_id, title, genres, received_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id, received_at ORDER BY l DESC) AS n FROM valid) WHERE n = 1
+), compared AS (
+  SELECT *, row_number() OVER w AS n, lag(title) OVER w AS old_title, lag(genres) OVER w AS old_genres
+  FROM entries WINDOW w AS (PARTITION BY movie_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT movie_id, CAST(row_number() OVER w AS INTEGER) AS version, title, genres, valid_from, lead(valid_from) OVER w AS valid_to
+FROM compared WHERE n = 1 OR title IS DISTINCT FROM old_title OR genres IS DISTINCT FROM old_genres
+WINDOW w AS (PARTITION BY movie_id ORDER BY valid_from NULLS FIRST)
+"""
+
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating lines scanned with the plain loader rules: four typed fields, no range check."""
@@ -138,6 +166,19 @@ def upsert_movie_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_committed(spark, root, "movies", run)
 
 
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each movie's title and genres with the time it was valid, so that earlier reports can be repeated.
+
+    Stores the history and the quarantined lines. :func:`ratinglab.sources.versions.catalogue_at` gives the catalogue of any moment.
+    """
+    data = RatingData(spark, data_dir)
+    parsed = text.parse_movie_delivery(data.movie_lines)
+    quarantine = parsed.where("reason is not null").select("received_at", "line", "reason")
+    root = job_root(spark, "catalogue_history", data_dir)
+    run = commit_tables(spark, root, {"versions": catalogue_versions(data.movies, parsed), "quarantine": quarantine})
+    return read_committed(spark, root, "versions", run)
+
+
 def apply_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rating deliveries day by day, each to the table that the day before left; report what each changed.
 
