@@ -12,7 +12,6 @@ from ratinglab.functions.columns import (
     is_valid_rating,
     is_whole_number,
     is_decimal_number,
-    newest_first_key,
     strip_unicode_space,
     title_and_year,
 )
@@ -27,7 +26,6 @@ __all__ = [
     "is_decimal_number",
     "is_valid_rating",
     "is_whole_number",
-    "newest_first_key",
     "strip_unicode_space",
     "thirty_bin_rule",
     "title_and_year",

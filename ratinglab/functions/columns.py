@@ -30,17 +30,6 @@ def is_valid_rating(rating: str | Column) -> Column:
     return F.coalesce(col(rating).isin(VALID_RATINGS), F.lit(False))
 
 
-def newest_first_key(rated_at: str | Column, rating: str | Column) -> Column:
-    """Orderable struct: a later ``rated_at`` wins (NULL oldest), then a higher rating."""
-    t = col(rated_at)
-    return F.struct(
-        t.isNotNull().alias("has_time"),
-        t.alias("time"),
-        F.coalesce(col(rating).isNotNull(), F.lit(False)).alias("has_rating"),
-        col(rating).alias("rating"),
-    )
-
-
 # Unicode White_Space characters: tab to carriage return, space, next line, no-break space,
 # ogham space mark, en quad to hair space, line and paragraph separators, narrow no-break
 # space, medium mathematical space and ideographic space.

@@ -15,24 +15,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions import is_valid_rating, newest_first_key
+from ratinglab.functions import is_valid_rating
 from ratinglab.operators.copies import expand_copies
 
 KEY = ["user_id", "movie_id"]
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
+#: Stands for a NULL time: older than any other.
+NO_TIME = str(-(2**63) - 1)
 
 
 def _usable(ratings: DataFrame) -> DataFrame:
     return ratings.select(*RATING_COLUMNS).where(is_valid_rating("rating"))
 
 
-def _kept(usable_copies: DataFrame) -> DataFrame:
-    """The winning (rating, rated_at) of each pair, from counted distinct rows."""
-    best = F.max(newest_first_key("rated_at", "rating")).alias("best")
-    return usable_copies.groupBy(*KEY).agg(best).select(
+def _kept(usable: DataFrame) -> DataFrame:
+    """The winning (rating, rated_at) of each pair: the newest, then the highest rating.
+
+    Time and rating are compared as one number, the rating's tenths in its last two digits. Unlike the
+    largest struct, the largest number of each pair is found by hashing, without sorting the log.
+    """
+    no_time = F.lit(NO_TIME).cast("decimal(20,0)")
+    time = F.coalesce(F.col("rated_at").cast("decimal(20,0)"), no_time)
+    tenths = (F.col("rating") * 10).cast("decimal(2,0)")
+    best = usable.groupBy(*KEY).agg(F.max(time * F.lit(100).cast("decimal(3,0)") + tenths).alias("best"))
+    newest = F.floor(F.col("best") / F.lit(100).cast("decimal(3,0)"))
+    return best.select(
         *KEY,
-        F.col("best.rating").alias("rating"),
-        F.col("best.time").alias("rated_at"),
+        ((F.col("best") - newest * 100) / 10).cast("double").alias("rating"),
+        F.when(newest != no_time, newest.cast("bigint")).alias("rated_at"),
     )
 
 
@@ -43,7 +53,7 @@ def _counted(ratings: DataFrame) -> DataFrame:
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """One usable row per (user_id, movie_id): the newest, then the highest rating."""
-    return _kept(_counted(ratings))
+    return _kept(_usable(ratings))
 
 
 def rating_quarantine(ratings: DataFrame) -> DataFrame:

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions import epoch_year, title_and_year
+from ratinglab.operators.popular import join_movies
 
 NO_GENRES = "(no genres listed)"
 GENRE_SEPARATOR = r"\|"
 
 
-def enrich_ratings(usable: DataFrame, movies: DataFrame) -> DataFrame:
+def enrich_ratings(usable: DataFrame, movies: DataFrame, popular: list[int] | None = None) -> DataFrame:
     """Attach the raw title and genres of each rating's movie; unmatched ratings keep NULLs.
 
     ``movies`` has one row per movie_id, so the row count never changes. The
     join strategy is left to adaptive execution: the catalogue is broadcast
-    only when its measured size is under the broadcast threshold.
+    only when its measured size is under the broadcast threshold. Any further
+    columns of ``usable`` follow. ``popular`` lists the movies whose ratings are too many for one task.
     """
     catalogue = movies.select("movie_id", "title", "genres")
-    return usable.join(catalogue, "movie_id", "left").select(
-        "user_id", "movie_id", "rating", "rated_at", "title", "genres"
-    )
+    first = ["user_id", "movie_id", "rating", "rated_at"]
+    others = [c for c in usable.columns if c not in first]
+    return join_movies(usable, catalogue, popular or []).select(*first, "title", "genres", *others)
 
 
 def title_year(movies: DataFrame) -> DataFrame:
@@ -30,14 +32,14 @@ def title_year(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", clean.alias("title"), year.alias("premier_year"))
 
 
-def tidy_ratings(split: DataFrame, movies: DataFrame) -> DataFrame:
+def tidy_ratings(split: DataFrame, movies: DataFrame, popular: list[int] | None = None) -> DataFrame:
     """Rating time becomes its UTC year; the title is split from its premiere year.
 
     The title is parsed once per catalogue row, then joined, instead of once
     per rating.
     """
     titles = title_year(movies)
-    return split.drop("title").join(titles, "movie_id", "left").select(
+    return join_movies(split.drop("title"), titles, popular or []).select(
         "user_id",
         "movie_id",
         "rating",

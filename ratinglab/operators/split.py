@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions import hex_digest
-from ratinglab.session import materialize
 
 KEY = ["user_id", "movie_id"]
 QUANTILE_PROBS = [0.25, 0.5, 0.75]
@@ -125,19 +124,16 @@ def stratified_split(
 
     Adds ``stratum`` (int) and ``held_out`` (boolean) to ``usable``, whose
     (user_id, movie_id) must be unique. The result does not depend on
-    partitioning or row order. The rows with their stratum and digest are
-    materialised once, since the threshold search and every later use of
-    the flags scan them again.
+    partitioning or row order. ``usable`` is scanned several times, so it should
+    be a stored table; the digests are computed anew in each scan, which is cheaper
+    than storing 32 random characters with every rating.
     """
     quartiles = rating_quartiles(usable, rating_col)
-    keyed = materialize(
-        usable.withColumns(
-            {
-                "stratum": stratum_column(rating_col, quartiles),
-                "digest": hex_digest("user_id", "movie_id", seed=seed),
-            }
-        ),
-        "keyed",
+    keyed = usable.withColumns(
+        {
+            "stratum": stratum_column(rating_col, quartiles),
+            "digest": hex_digest("user_id", "movie_id", seed=seed),
+        }
     )
     thresholds = {} if keyed.isEmpty() else holdout_thresholds(keyed.select("stratum", "digest"), fraction)
     limit = F.lit(None).cast("string")

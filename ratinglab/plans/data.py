@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.operators.clean import clean_ratings
+from ratinglab.operators.popular import popular_movies
 from ratinglab.operators.prepare import enrich_ratings, explode_genres, tidy_ratings, with_genre_weight
 from ratinglab.operators.split import cold_start_split, stratified_split
 from ratinglab.session import materialize
@@ -83,14 +84,19 @@ class RatingData:
         """Usable ratings: one valid row per (user_id, movie_id)."""
         return self._once("usable", lambda: clean_ratings(self.ratings))
 
+    @cached_property
+    def popular(self) -> list[int]:
+        """The few movies whose ratings are too many for one task."""
+        return popular_movies(self.usable)
+
     @property
     def flagged(self) -> DataFrame:
         """Enriched usable ratings with ``stratum``, ``held_out``, ``split`` and ``cold_reason``."""
 
         def build() -> DataFrame:
-            enriched = enrich_ratings(self.usable, self.movies)
-            flagged = stratified_split(enriched, HOLDOUT_FRACTION, SPLIT_SEED)
-            return cold_start_split(flagged)
+            # titles and genres join last, so that they are shuffled and stored once
+            flagged = cold_start_split(stratified_split(self.usable, HOLDOUT_FRACTION, SPLIT_SEED))
+            return enrich_ratings(flagged, self.movies, self.popular)
 
         return self._once("split", build)
 
@@ -117,4 +123,4 @@ class RatingData:
         return explode_genres(rows)
 
     def tidy(self) -> DataFrame:
-        return tidy_ratings(self.split, self.movies)
+        return tidy_ratings(self.split, self.movies, self.popular)

@@ -88,7 +88,7 @@ COLD_START_ROWS_SQL = with_ctes(
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable ratings with the raw title and genres of their movie (NULL when not listed)."""
     data = RatingData(spark, data_dir)
-    return prepare.enrich_ratings(data.usable, data.movies)
+    return prepare.enrich_ratings(data.usable, data.movies, data.popular)
 
 
 ENRICH_RATINGS_SQL = with_ctes(SPLIT_CTES, "SELECT * FROM enriched")
