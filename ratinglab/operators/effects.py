@@ -8,16 +8,17 @@ which gives the exploded-grain figures without materialising the explode.
 
 Effect tables hold one row per movie, user or genre. Joins to them are
 many-to-one; adaptive execution broadcasts them when their measured size is
-small and splits skewed partitions (a very popular movie) otherwise.
+small. Otherwise the ratings of each ``popular`` movie are dealt to several tasks.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.operators.popular import join_movies
 from ratinglab.operators.prepare import explode_genres
 
 LAMBDA_GRID = [i * 0.25 for i in range(41)]
@@ -43,6 +44,7 @@ class EffectsModel:
     movie: DataFrame | None = None  # movie_id, b_i, n
     user: DataFrame | None = None  # user_id, b_u, n
     genre: DataFrame | None = None  # genre, b_g, n
+    popular: list[int] = field(default_factory=list)  # movies with too many ratings for one task
 
 
 def movie_residual_stats(train: DataFrame, mu: float, weight: str | None = None) -> DataFrame:
@@ -64,10 +66,10 @@ def fit_movie_effects(train: DataFrame, mu: float, lam: float = 0.0, weight: str
 
 
 def fit_user_effects(
-    train: DataFrame, mu: float, movie: DataFrame, lam: float = 0.0, weight: str | None = None
+    train: DataFrame, mu: float, movie: DataFrame, lam: float = 0.0, weight: str | None = None, popular: list[int] | None = None
 ) -> DataFrame:
     w = _w(weight)
-    joined = train.join(movie.select("movie_id", "b_i"), "movie_id", "left")
+    joined = join_movies(train, movie.select("movie_id", "b_i"), popular or [])
     resid = F.col("rating") - F.lit(mu) - F.coalesce(F.col("b_i"), F.lit(0.0))
     return joined.groupBy("user_id").agg(
         (F.sum(w * resid) / (F.sum(w) + F.lit(float(lam)))).alias("b_u"),
@@ -75,11 +77,15 @@ def fit_user_effects(
     )
 
 
-def fit_genre_effects(train: DataFrame, mu: float, movie: DataFrame, user: DataFrame) -> DataFrame:
-    """b_g = mean residual of μ + b_i + b_u over the exploded rows of each genre label."""
-    rows = explode_genres(_with_effects(train, movie, user))
+def fit_genre_effects(train: DataFrame, mu: float, movie: DataFrame, user: DataFrame, popular: list[int] | None = None) -> DataFrame:
+    """b_g = mean residual of μ + b_i + b_u over the exploded rows of each genre label.
+
+    Residuals are summed per combination of genres first, so that only these sums are exploded.
+    """
+    rows = _with_effects(train.select("user_id", "movie_id", "rating", "genres"), movie, user, popular)
     resid = F.col("rating") - F.lit(mu) - F.col("b_i") - F.col("b_u")
-    return rows.groupBy("genre").agg(F.avg(resid).alias("b_g"), F.count(F.lit(1)).alias("n"))
+    sums = explode_genres(rows.groupBy("genres").agg(F.sum(resid).alias("s"), F.count(F.lit(1)).alias("rows")))
+    return sums.groupBy("genre").agg((F.sum("s") / F.sum("rows")).alias("b_g"), F.sum("rows").alias("n"))
 
 
 def fit_effects(
@@ -88,24 +94,25 @@ def fit_effects(
     lam: float = 0.0,
     weight: str | None = None,
     mu: float | None = None,
+    popular: list[int] | None = None,
 ) -> EffectsModel:
     """Fit the requested effects in order on ``train`` (user_id, movie_id, rating[, genres, weight])."""
     if mu is None:
         mu = weighted_mean(train, "rating", weight)
-    model = EffectsModel(mu=mu, lam=lam)
+    model = EffectsModel(mu=mu, lam=lam, popular=popular or [])
     if "movie" in effects:
         model.movie = fit_movie_effects(train, mu, lam, weight)
     if "user" in effects:
-        model.user = fit_user_effects(train, mu, model.movie, lam, weight)
+        model.user = fit_user_effects(train, mu, model.movie, lam, weight, popular)
     if "genre" in effects:
-        model.genre = fit_genre_effects(train, mu, model.movie, model.user)
+        model.genre = fit_genre_effects(train, mu, model.movie, model.user, popular)
     return model
 
 
-def _with_effects(df: DataFrame, movie: DataFrame | None, user: DataFrame | None) -> DataFrame:
+def _with_effects(df: DataFrame, movie: DataFrame | None, user: DataFrame | None, popular: list[int] | None = None) -> DataFrame:
     out = df
     if movie is not None:
-        out = out.join(movie.select("movie_id", "b_i"), "movie_id", "left")
+        out = join_movies(out, movie.select("movie_id", "b_i"), popular or [])
     else:
         out = out.withColumn("b_i", F.lit(0.0))
     if user is not None:
@@ -122,7 +129,7 @@ def predict(model: EffectsModel, df: DataFrame, genre_col: str = "genre") -> Dat
 
     Predictions are not clipped to the rating scale.
     """
-    out = _with_effects(df, model.movie, model.user)
+    out = _with_effects(df, model.movie, model.user, model.popular)
     pred = F.lit(model.mu) + F.col("b_i") + F.col("b_u")
     if model.genre is not None:
         out = out.join(model.genre.select(F.col("genre").alias(genre_col), "b_g"), genre_col, "left")
@@ -140,7 +147,7 @@ def rmse_column(actual: str = "rating", predicted: str = "prediction", weight: s
 def score_models(model: EffectsModel, evaluation: DataFrame, weight: str | None = None) -> DataFrame:
     """One row with the RMSE of the mean, movie and movie + user models, in one pass."""
     w = _w(weight)
-    rows = _with_effects(evaluation, model.movie, model.user)
+    rows = _with_effects(evaluation, model.movie, model.user, model.popular)
     mu = F.lit(model.mu)
 
     def mse(pred: Column) -> Column:
@@ -169,6 +176,7 @@ def sweep_movie(
     grid: list[float] = LAMBDA_GRID,
     weight: str | None = None,
     mu: float | None = None,
+    popular: list[int] | None = None,
 ) -> DataFrame:
     """Evaluation RMSE of the shrunk movie-only model for every λ of ``grid``, in one plan.
 
@@ -179,7 +187,7 @@ def sweep_movie(
         mu = weighted_mean(train, "rating", weight)
     w = _w(weight)
     stats = movie_residual_stats(train, mu, weight)
-    rows = evaluation.join(stats, "movie_id", "left")
+    rows = join_movies(evaluation, stats, popular or [])
     aggs = []
     for j, lam in enumerate(grid):
         b_i = F.coalesce(F.col("s") / (F.col("n_i") + F.lit(float(lam))), F.lit(0.0))
@@ -189,11 +197,11 @@ def sweep_movie(
 
 
 def user_sweep_sums(
-    train: DataFrame, stats: DataFrame, mu: float, grid: list[float], weight: str | None = None
+    train: DataFrame, stats: DataFrame, mu: float, grid: list[float], weight: str | None = None, popular: list[int] | None = None
 ) -> DataFrame:
     """Per user: ``u_j = Σ w·(rating − μ − s/(n_i + λ_j))`` for every λ, and ``n_u = Σ w``."""
     w = _w(weight)
-    rows = train.join(stats, "movie_id", "left").select("user_id", "rating", "s", "n_i", w.alias("__w"))
+    rows = join_movies(train, stats, popular or []).select("user_id", "rating", "s", "n_i", w.alias("__w"))
     # dealing out these few columns by user saves shuffling one sum per λ for nearly every rating
     rows, w = rows.repartition("user_id"), F.col("__w")
     aggs = []
@@ -209,6 +217,7 @@ def sweep_movie_user(
     grid: list[float] = LAMBDA_GRID,
     weight: str | None = None,
     mu: float | None = None,
+    popular: list[int] | None = None,
 ) -> DataFrame:
     """Evaluation RMSE of the shrunk movie + user model for every λ of ``grid``, in one plan.
 
@@ -220,8 +229,8 @@ def sweep_movie_user(
         mu = weighted_mean(train, "rating", weight)
     w = _w(weight)
     stats = movie_residual_stats(train, mu, weight)
-    users = user_sweep_sums(train, stats, mu, grid, weight)
-    rows = evaluation.join(stats, "movie_id", "left").join(users, "user_id", "left")
+    users = user_sweep_sums(train, stats, mu, grid, weight, popular)
+    rows = join_movies(evaluation, stats, popular or []).join(users, "user_id", "left")
     aggs = []
     for j, lam in enumerate(grid):
         lam_c = F.lit(float(lam))

@@ -43,13 +43,13 @@ class ModelRun:
         return self._mu
 
     def model(self, effects=("movie", "user"), lam: float = 0.0) -> fx.EffectsModel:
-        return fx.fit_effects(self.train, effects, lam=lam, weight="w", mu=self.mu)
+        return fx.fit_effects(self.train, effects, lam=lam, weight="w", mu=self.mu, popular=self.data.popular)
 
     def sweep_movie(self) -> DataFrame:
-        return fx.sweep_movie(self.train, self.validation, weight="w", mu=self.mu)
+        return fx.sweep_movie(self.train, self.validation, weight="w", mu=self.mu, popular=self.data.popular)
 
     def sweep_movie_user(self) -> DataFrame:
-        return fx.sweep_movie_user(self.train, self.validation, weight="w", mu=self.mu)
+        return fx.sweep_movie_user(self.train, self.validation, weight="w", mu=self.mu, popular=self.data.popular)
 
     def best_lambda(self) -> float:
         return fx.best_of_curve(self.sweep_movie_user()).first()["lambda"]
@@ -253,9 +253,9 @@ def rmse_rating_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RatingData(spark, data_dir)
     train = data.train
     valid = data.validation
-    model = fx.fit_effects(train, ("movie", "user"))
+    model = fx.fit_effects(train, ("movie", "user"), popular=data.popular)
     scores = fx.score_models(model, valid)
-    best = fx.best_of_curve(fx.sweep_movie_user(train, valid, mu=model.mu))
+    best = fx.best_of_curve(fx.sweep_movie_user(train, valid, mu=model.mu, popular=data.popular))
     plain = scores.select(
         F.inline(
             F.array(
