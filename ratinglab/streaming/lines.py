@@ -1,17 +1,19 @@
 """Structured Streaming jobs over delivered rating lines.
 
 The source is a folder of Parquet files of ``(received_at, line)`` that
-grows as deliveries arrive; files are taken in arrival order, one per
-micro-batch by default. Every job keeps its progress in a checkpoint folder,
-so that it goes on where it stopped. What a job remembers of earlier lines is in
-Spark's state store: a micro-batch costs as much as its own lines, however
-large the tables are. Ratings are written as changes that are merged by
+grows as deliveries arrive; files are taken in arrival order, a bounded number of
+bytes per micro-batch. Every job keeps its progress in a checkpoint folder,
+so that it goes on where it stopped. Ratings are written as changes that are merged by
 minimum or maximum when read, so a micro-batch that is repeated after a stop
-neither loses nor doubles anything.
+neither loses nor doubles anything, and none needs to remember earlier lines: it
+costs as much as its own lines, however large the tables are. Only the counts per
+hour and day keep state, a few numbers per window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,16 +25,14 @@ from ratinglab.sources.upsert import merge_ratings
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 LATE_AFTER_SECONDS = 7 * 24 * 3600
+#: Bytes of files per micro-batch; a larger file is a micro-batch of its own.
+BATCH_SIZE = 64 * 1024 * 1024
 
 
-def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame of delivered lines, oldest files first."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-        .select("received_at", "line")
-    )
+def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming DataFrame of delivered lines, oldest files first; ``BATCH_SIZE`` per micro-batch, or so many files."""
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(LINES_SCHEMA).option(*limit).parquet(source_dir).select("received_at", "line")
 
 
 def _batch_path(root: str, table: str, batch_id: int) -> str:
@@ -56,13 +56,13 @@ def _run(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def _run_changes(rows: DataFrame, root: str, table: str) -> None:
-    """Append the rows that each micro-batch changed; readers must not mind repeated ones."""
+def _run_changes(lines: DataFrame, root: str, table: str, changed: Callable[[DataFrame], DataFrame]) -> None:
+    """Append what ``changed`` makes of each micro-batch; readers must not mind repeated rows."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(_batch_path(root, table, batch_id))
+        changed(batch).write.mode("append").parquet(_batch_path(root, table, batch_id))
 
-    _run(rows.writeStream.outputMode("update").foreachBatch(write_batch), f"{root}/_checkpoint/{table}")
+    _run(lines.writeStream.foreachBatch(write_batch), f"{root}/_checkpoint/{table}")
 
 
 def _run_quarantine(parsed: DataFrame, root: str) -> None:
@@ -76,18 +76,18 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_arrivals(parsed: DataFrame) -> DataFrame:
-    """Each distinct valid rating with its earliest arrival, kept in the state store."""
+    """Each distinct valid rating with its earliest arrival."""
     return distinct_delivered_ratings(parsed).select(*RATING_FIELDS, "received_at")
 
 
-def run_ingest(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> None:
+def run_ingest(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> None:
     """Parse, validate and deduplicate lines as they arrive.
 
     Invalid lines go to ``quarantine`` with their reason; :func:`ingested_ratings` reads the valid ones.
     """
     parsed = parse_rating_delivery(line_stream(spark, source_dir, files_per_batch))
     _run_quarantine(parsed, root)
-    _run_changes(first_arrivals(parsed), root, "ratings")
+    _run_changes(parsed, root, "ratings", first_arrivals)
 
 
 def ingested_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -102,16 +102,20 @@ def late_ratings(spark: SparkSession, root: str) -> DataFrame:
     return delayed.where(F.col("delay_seconds") > LATE_AFTER_SECONDS)
 
 
-def run_upsert(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> None:
+def run_upsert(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> None:
     """Keep the newest delivered rating of each user and movie; :func:`upserted_ratings` merges them into a log.
 
     Invalid lines go to ``quarantine`` with their reason.
     """
     parsed = parse_rating_delivery(line_stream(spark, source_dir, files_per_batch))
     _run_quarantine(parsed, root)
-    newest = F.max(F.struct("rated_at", "rating")).alias("newest")
-    pairs = parsed.where(F.col("reason").isNull()).groupBy("user_id", "movie_id").agg(newest)
-    _run_changes(pairs.select("user_id", "movie_id", "newest.rating", "newest.rated_at"), root, "changes")
+    _run_changes(parsed.where(F.col("reason").isNull()), root, "changes", newest_delivered)
+
+
+def newest_delivered(rows: DataFrame) -> DataFrame:
+    """The latest, then highest of the valid ratings of each user and movie."""
+    pairs = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("newest"))
+    return pairs.select("user_id", "movie_id", "newest.rating", "newest.rated_at")
 
 
 def upserted_ratings(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
@@ -120,17 +124,20 @@ def upserted_ratings(spark: SparkSession, base: DataFrame, root: str) -> DataFra
 
 
 def run_model_monitor(
-    spark: SparkSession, source_dir: str, root: str, mu: float, movie: DataFrame, user: DataFrame, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, root: str, mu: float, movie: DataFrame, user: DataFrame, files_per_batch: int | None = None
 ) -> None:
     """Score each delivered rating with a fitted model as it arrives.
 
     ``movie`` has (movie_id, b_i) and ``user`` (user_id, b_u); they must not change while the job's folder is in use.
     """
-    fresh = first_arrivals(parse_rating_delivery(line_stream(spark, source_dir, files_per_batch)))
-    scored = fresh.join(movie.select("movie_id", "b_i"), "movie_id", "left").join(user.select("user_id", "b_u"), "user_id", "left")
-    prediction = F.lit(mu) + F.coalesce("b_i", F.lit(0.0)) + F.coalesce("b_u", F.lit(0.0))
-    unseen = F.col("b_i").isNull() | F.col("b_u").isNull()
-    _run_changes(scored.select(*RATING_FIELDS, "received_at", (F.col("rating") - prediction).alias("error"), unseen.alias("unseen")), root, "scored")
+
+    def score(lines: DataFrame) -> DataFrame:
+        rows = first_arrivals(lines).join(movie.select("movie_id", "b_i"), "movie_id", "left").join(user.select("user_id", "b_u"), "user_id", "left")
+        prediction = F.lit(mu) + F.coalesce("b_i", F.lit(0.0)) + F.coalesce("b_u", F.lit(0.0))
+        unseen = F.col("b_i").isNull() | F.col("b_u").isNull()
+        return rows.select(*RATING_FIELDS, "received_at", (F.col("rating") - prediction).alias("error"), unseen.alias("unseen"))
+
+    _run_changes(parse_rating_delivery(line_stream(spark, source_dir, files_per_batch)), root, "scored", score)
 
 
 def daily_model_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -147,9 +154,7 @@ def daily_model_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def movie_running_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics per movie over the newest delivered rating of each user and movie, as :func:`run_upsert` keeps them."""
-    newest = F.max(F.struct("rated_at", "rating")).alias("newest")
-    pairs = _read(spark, root, "changes", RATING_SCHEMA).groupBy("user_id", "movie_id").agg(newest)
-    return movie_summary(pairs.select("user_id", "movie_id", "newest.rating", "newest.rated_at"))
+    return movie_summary(newest_delivered(_read(spark, root, "changes", RATING_SCHEMA)))
 
 
 def movie_summary(pairs: DataFrame) -> DataFrame:
@@ -175,7 +180,7 @@ def _current_counts(spark: SparkSession, root: str, window: str) -> DataFrame:
     return newest.select(window, *[F.col(f"newest.{c}") for c in values])
 
 
-def run_hourly_counts(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> None:
+def run_hourly_counts(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> None:
     """Lines per whole UTC hour of arrival, all and valid ones; no line is ever too late to count."""
     lines = parse_rating_delivery(line_stream(spark, source_dir, files_per_batch))
     counts = lines.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
@@ -192,12 +197,13 @@ def current_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_counts(
-    spark: SparkSession, source_dir: str, root: str, watermark: str = "2 days", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, root: str, watermark: str = "2 days", files_per_batch: int | None = None
 ) -> None:
     """Valid ratings per UTC day of rating time with an event-time watermark.
 
     The watermark trails the newest rating time seen by ``watermark``;
-    ratings that arrive behind it are dropped by Spark's state handling. A
+    ratings that arrive behind it are dropped by Spark's state handling, which
+    moves the watermark between micro-batches. A
     rating dated after its arrival counts on the day it arrived, so that a
     wrong date in the future cannot move the watermark past later ratings.
     """

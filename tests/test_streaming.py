@@ -144,3 +144,22 @@ def test_stream_jobs_read_a_table_stored_as_a_file_or_a_folder(spark, data_root,
         hourly = stream_queries.stream_hourly_line_counts(spark, folder)
         assert hourly.agg(F.sum("lines")).first()[0] == lines.count()
         assert stream_queries.stream_ingest_rating_lines(spark, folder).count() == want
+
+
+def test_many_small_files_are_one_micro_batch_without_state(spark):
+    """The number of files, and not only that of lines, must not decide how long a job takes."""
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"{scratch}/source"
+    for i in range(3):
+        _write_day(spark, source, i)
+    effects = spark.createDataFrame([(1, 0.5)], "movie_id long, b_i double"), spark.createDataFrame([(1, 0.5)], "user_id long, b_u double")
+    streams.run_ingest(spark, source, f"{scratch}/ingest")
+    streams.run_upsert(spark, source, f"{scratch}/upsert")
+    streams.run_model_monitor(spark, source, f"{scratch}/monitor", 3.0, *effects)
+    streams.run_hourly_counts(spark, source, f"{scratch}/hourly")
+    streams.run_daily_counts(spark, source, f"{scratch}/daily")
+    for table in ("ingest/ratings", "upsert/changes", "monitor/scored", "hourly/updates"):
+        assert os.listdir(f"{scratch}/{table}") == ["batch_id=0"]
+    for checkpoint in ("ingest/_checkpoint/ratings", "upsert/_checkpoint/changes", "monitor/_checkpoint/scored"):
+        assert not os.path.exists(f"{scratch}/{checkpoint}/state")
+    assert [f for f in os.listdir(f"{scratch}/daily/_checkpoint/sources/0") if f[0] != "."] == ["0"]
