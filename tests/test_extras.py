@@ -4,6 +4,7 @@ against brute-force versions computed with pandas and numpy."""
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pandas as pd
@@ -119,3 +120,24 @@ def test_recommendations_match_brute_force(small_train):
         want = [m for m in order if m not in set(rated)][:5]
         mine = got[got.user_id == u].sort_values("rank").movie_id.tolist()
         assert mine == want
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Joins are planned as for tables that are too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffle_keys(df) -> set[str]:
+    """Column lists by which the plan of ``df`` deals out rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\(([^()]*), \d+\)", plan)}
+
+
+def test_sums_of_all_penalties_stay_with_their_user(spark, large_joins):
+    df = spark.createDataFrame([(u, m, float(1 + (u * m) % 5), 1.0) for u in range(8) for m in range(8)], "user_id long, movie_id long, rating double, w double")
+    keys = shuffle_keys(cross_validate(df, [0.0, 1.0]))
+    assert "user_id" in keys and "user_id, f" not in keys
