@@ -3,20 +3,19 @@
 Under ``μ + b_i + b_u`` a user's predicted order of movies is the global
 order of ``b_i``, so each user's list is the first N movies of one global
 ranking that the user has not rated. A user with ``m`` train ratings can
-skip at most ``m`` of them, so the candidates are the first ``N + m`` ranks:
-linear in the train size, generated in chunks so that a very active user
-does not load one task. Rated candidates are removed with an anti-join and
-the first N per user kept with a per-user limit, which Spark applies
-partially before the shuffle.
+skip at most ``m`` of them, so only the first ``N + m`` ranks of the most active
+user matter. These few movies are stored apart; most users have rated none or a
+few of them, and a user who has rated ``s`` gets the first N of ``N + s`` ranks that
+are left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.operators.copies import expand_copies
 from ratinglab.operators.rank import global_rank
+from ratinglab.session import materialize
 
 
 def recommend(
@@ -30,15 +29,15 @@ def recommend(
     ranked = global_rank(
         movie.select("movie_id", "b_i"), [F.round("b_i", 9).desc(), F.col("movie_id").asc()], "movie_rank"
     )
-    rated = train.select("user_id", "movie_id").distinct()
-    per_user = rated.groupBy("user_id").agg((F.count(F.lit(1)) + F.lit(n)).alias("reach"))
-    candidates = expand_copies(per_user, "reach", index_col="movie_rank")
-    picks = (
-        candidates.join(ranked, "movie_rank")
-        .join(rated, ["user_id", "movie_id"], "left_anti")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("movie_rank")))
-        .where(F.col("rank") <= n)
-    )
+    users = materialize(train.groupBy("user_id").agg(F.count(F.lit(1)).alias("m")), "users")
+    reach = (users.agg(F.max("m")).first()[0] or 0) + n
+    first = materialize(ranked.where(F.col("movie_rank") <= reach), "first-movies")
+    met = train.select("user_id", "movie_id").join(first.select("movie_id", "movie_rank"), "movie_id")
+    skipped = met.groupBy("user_id").agg(F.collect_set("movie_rank").alias("rated"))
+    rated = F.coalesce(F.col("rated"), F.array().cast("array<bigint>"))
+    ranks = F.sequence(F.lit(1).cast("bigint"), F.size(rated).cast("bigint") + n)
+    lists = users.join(skipped, "user_id", "left").select("user_id", F.slice(F.array_except(ranks, rated), 1, n).alias("list"))
+    picks = lists.select("user_id", F.posexplode("list").alias("place", "movie_rank")).withColumn("rank", F.col("place") + 1).join(first, "movie_rank")
     return picks.join(user.select("user_id", "b_u"), "user_id", "left").select(
         "user_id",
         F.col("rank").cast("int").alias("rank"),

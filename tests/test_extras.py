@@ -141,3 +141,9 @@ def test_sums_of_all_penalties_stay_with_their_user(spark, large_joins):
     df = spark.createDataFrame([(u, m, float(1 + (u * m) % 5), 1.0) for u in range(8) for m in range(8)], "user_id long, movie_id long, rating double, w double")
     keys = shuffle_keys(cross_validate(df, [0.0, 1.0]))
     assert "user_id" in keys and "user_id, f" not in keys
+
+
+def test_recommendations_do_not_deal_out_every_rating(spark, large_joins):
+    df = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(8) for m in range(8)], "user_id long, movie_id long, rating double")
+    model = fx.fit_effects(df, ("movie", "user"))
+    assert "user_id, movie_id" not in shuffle_keys(recommend(df, model.mu, model.movie, model.user, n=3))
