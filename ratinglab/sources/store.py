@@ -61,7 +61,9 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     """True when both hold the same rows with the same multiplicities and types (NULL equals NULL)."""
     if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
         return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    both = a.withColumn("_side", F.lit(1)).unionByName(b.withColumn("_side", F.lit(-1)))
+    # each row must come as often in one as in the other
+    return both.groupBy(*a.columns).agg(F.sum("_side").alias("_more")).where("_more <> 0").isEmpty()
 
 
 def roundtrip_splits(spark: SparkSession, split: DataFrame, columns: list[str], root: str) -> DataFrame:
