@@ -189,7 +189,7 @@ def apply_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = materialize(parsed.repartition("day").sortWithinPartitions("day"), "parsed-lines")
     job = job_root(spark, "apply_daily_deliveries", data_dir)
     root = f"{job}/days/{new_run_id()}"
-    daily.start_table(data.ratings, root)
+    daily.start_table(data.ratings, root, expected=parsed.where("reason is null"))
     # one entry per calendar day
     for row in parsed.select("day").distinct().orderBy("day").collect():
         daily.apply_delivery(spark, root, row["day"], parsed.where(F.col("day") == F.lit(row["day"])))

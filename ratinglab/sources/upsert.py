@@ -7,7 +7,7 @@ then written as a new committed version of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["user_id", "movie_id"]
@@ -25,9 +25,9 @@ def merge_ratings(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     return newest_ratings(old.unionByName(new))
 
 
-def newest_ratings(rows: DataFrame) -> DataFrame:
-    """One row per (user_id, movie_id) of rows that carry their ``source``, by the order of :func:`merge_ratings`."""
-    order = F.struct(
+def newest_first() -> Column:
+    """What decides between rows of one user and movie that carry their ``source``, by the order of :func:`merge_ratings`."""
+    return F.struct(
         F.col("rated_at").isNotNull().alias("a"),
         F.col("rated_at").alias("b"),
         (F.col("source") == "delivery").alias("c"),
@@ -35,9 +35,13 @@ def newest_ratings(rows: DataFrame) -> DataFrame:
         F.col("rating").alias("e"),
         F.col("source").alias("source"),
     )
+
+
+def newest_ratings(rows: DataFrame) -> DataFrame:
+    """One row per (user_id, movie_id) of rows that carry their ``source``, by the order of :func:`merge_ratings`."""
     return (
         rows.groupBy(*KEY)
-        .agg(F.max(order).alias("best"))
+        .agg(F.max(newest_first()).alias("best"))
         .select(*KEY, F.col("best.e").alias("rating"), F.col("best.b").alias("rated_at"), "best.source")
     )
 

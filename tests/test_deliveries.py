@@ -56,6 +56,22 @@ def test_every_day_equals_one_merge_of_all_lines_so_far(spark, tmp_path):
         assert report[FIRST + datetime.timedelta(days=n)] == (len(own), own.count("junk"), len(after) - len(before), updated, len(after))
 
 
+def test_a_day_reads_only_rows_that_deliveries_can_change(spark, tmp_path):
+    log, lines = made_up(spark)
+    log = log.unionByName(spark.range(100, 600).selectExpr("id as user_id", "1L as movie_id", "3.0D as rating", "5L as rated_at"))
+    parsed, root = parse_rating_delivery(lines), f"{tmp_path}/table"
+    valid = parsed.where("reason is null")
+    daily.start_table(log, root, expected=valid)
+    rated = {(r["user_id"], r["movie_id"]) for r in valid.collect()}
+    assert {(r["user_id"], r["movie_id"]) for r in daily._open_rows(spark, root, FIRST).collect()} <= rated
+    for n in range(5):
+        day = FIRST + datetime.timedelta(days=n)
+        daily.apply_delivery(spark, root, day, parsed.where(F.col("day") == F.lit(day)))
+        want = merge_ratings(log, distinct_delivered_ratings(parsed.where(F.col("day") <= F.lit(day))))
+        assert rows(daily.table_after(spark, root, day)) == rows(want)
+    assert {r["table_rows"] for r in daily.delivery_report(spark, root, parsed).where(F.col("delivery_date") == F.lit(day)).collect()} == {want.count()}
+
+
 def test_last_day_equals_the_merge_of_the_whole_delivery(spark, data_root):
     for folder in ("sf0.001", "odd"):
         report = ingest_queries.apply_daily_deliveries(spark, f"{data_root}/{folder}").toPandas().sort_values("delivery_date")
