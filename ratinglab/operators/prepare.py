@@ -18,12 +18,13 @@ def enrich_ratings(usable: DataFrame, movies: DataFrame, popular: list[int] | No
     ``movies`` has one row per movie_id, so the row count never changes. The
     join strategy is left to adaptive execution: the catalogue is broadcast
     only when its measured size is under the broadcast threshold. Any further
-    columns of ``usable`` follow. ``popular`` lists the movies whose ratings are too many for one task.
+    columns of ``movies``, then of ``usable`` follow. ``popular`` lists the movies whose ratings are too many for one task.
     """
-    catalogue = movies.select("movie_id", "title", "genres")
+    more = [c for c in movies.columns if c not in ("movie_id", "title", "genres")]
+    catalogue = movies.select("movie_id", "title", "genres", *more)
     first = ["user_id", "movie_id", "rating", "rated_at"]
     others = [c for c in usable.columns if c not in first]
-    return join_movies(usable, catalogue, popular or []).select(*first, "title", "genres", *others)
+    return join_movies(usable, catalogue, popular or []).select(*first, "title", "genres", *more, *others)
 
 
 def title_year(movies: DataFrame) -> DataFrame:
@@ -32,19 +33,24 @@ def title_year(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", clean.alias("title"), year.alias("premier_year"))
 
 
-def tidy_ratings(split: DataFrame, movies: DataFrame, popular: list[int] | None = None) -> DataFrame:
+def with_tidy_title(movies: DataFrame) -> DataFrame:
+    """The catalogue with ``tidy_title`` and ``premier_year`` beside the listed title."""
+    clean, year = title_and_year("title")
+    return movies.withColumns({"tidy_title": clean, "premier_year": year})
+
+
+def tidy_ratings(split: DataFrame) -> DataFrame:
     """Rating time becomes its UTC year; the title is split from its premiere year.
 
-    The title is parsed once per catalogue row, then joined, instead of once
-    per rating.
+    ``split`` was enriched from a catalogue :func:`with_tidy_title`: titles are parsed once per movie, and no rating
+    is joined or shuffled again.
     """
-    titles = title_year(movies)
-    return join_movies(split.drop("title"), titles, popular or []).select(
+    return split.select(
         "user_id",
         "movie_id",
         "rating",
         epoch_year("rated_at").alias("rate_year"),
-        "title",
+        F.col("tidy_title").alias("title"),
         "premier_year",
         "genres",
         "split",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.operators.clean import clean_ratings
 from ratinglab.operators.popular import popular_movies
-from ratinglab.operators.prepare import enrich_ratings, explode_genres, tidy_ratings, with_genre_weight
+from ratinglab.operators.prepare import enrich_ratings, explode_genres, tidy_ratings, with_genre_weight, with_tidy_title
 from ratinglab.operators.split import cold_start_split, stratified_split
 from ratinglab.session import materialize
 from ratinglab.sources.tables import read_table, table_path
@@ -96,7 +96,7 @@ class RatingData:
         def build() -> DataFrame:
             # titles and genres join last, so that they are shuffled and stored once
             flagged = cold_start_split(stratified_split(self.usable, HOLDOUT_FRACTION, SPLIT_SEED))
-            return enrich_ratings(flagged, self.movies, self.popular)
+            return enrich_ratings(flagged, with_tidy_title(self.movies), self.popular)
 
         return self._once("split", build)
 
@@ -123,4 +123,4 @@ class RatingData:
         return explode_genres(rows)
 
     def tidy(self) -> DataFrame:
-        return tidy_ratings(self.split, self.movies, self.popular)
+        return tidy_ratings(self.flagged)

@@ -206,10 +206,10 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rows with the smallest (user_id, movie_id) of each tidy split."""
     data = RatingData(spark, data_dir)
     train, validation = (
-        data.split.where(F.col("split") == name).orderBy("user_id", "movie_id").limit(5)
+        data.flagged.where(F.col("split") == name).orderBy("user_id", "movie_id").limit(5)
         for name in ("train", "validation")
     )
-    return tidy_ratings(train.unionByName(validation), data.movies).select(
+    return tidy_ratings(train.unionByName(validation)).select(
         "split", "user_id", "movie_id", "rating", "rate_year", "title", "premier_year", "genres"
     )
 

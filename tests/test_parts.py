@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ratinglab.operators import similar
+from ratinglab.operators.prepare import enrich_ratings, tidy_ratings, with_tidy_title
 
 
 def test_products_of_movies_use_more_tasks_for_more_pairs(spark, monkeypatch):
@@ -12,3 +13,12 @@ def test_products_of_movies_use_more_tasks_for_more_pairs(spark, monkeypatch):
     monkeypatch.setattr(similar, "PAIRS", 50)
     plan = similar.movie_products(similar.scaled_deviations(train), 1800)._jdf.queryExecution().toString()
     assert "REPARTITION_BY_NUM" in plan and ", 36)" in plan
+
+
+def test_tidy_titles_come_with_the_split(spark):
+    movies = spark.createDataFrame([(1, "Heat (1995)", "Crime"), (2, "Heat", None)], "movie_id long, title string, genres string")
+    rated = spark.createDataFrame([(7, m, 4.0, 0, "train") for m in (1, 2, 3)], "user_id long, movie_id long, rating double, rated_at long, split string")
+    tidy = tidy_ratings(enrich_ratings(rated, with_tidy_title(movies)))
+    assert {tuple(r)[1:7] for r in tidy.collect()} == {(1, 4.0, 1970, "Heat", 1995, "Crime"), (2, 4.0, 1970, None, None, None), (3, 4.0, 1970, None, None, None)}
+    # the only join is the one with the catalogue
+    assert tidy._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
