@@ -5,9 +5,10 @@ rows of one (user, movie) pair the newest wins: latest ``rated_at`` (NULL
 oldest), then the highest rating. Every other row is quarantined with a
 reason, so that the log always equals kept rows plus quarantined rows.
 
-Both results are built from aggregates: copies of a row are counted before
-any shuffle, so a hot pair or a flood of repeated rows costs one small
-partial aggregate instead of one overloaded task.
+The usable rows of a user meet in one of many parts of bounded size, so a task
+keeps a bounded number of pairs in memory. For the quarantine copies of a row
+are counted before any shuffle, so a flood of repeated rows costs one small
+partial aggregate.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions import is_valid_rating
 from ratinglab.operators.copies import expand_copies
+from ratinglab.operators.parts import in_parts
 
 KEY = ["user_id", "movie_id"]
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -53,7 +55,7 @@ def _counted(ratings: DataFrame) -> DataFrame:
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """One usable row per (user_id, movie_id): the newest, then the highest rating."""
-    return _kept(_usable(ratings))
+    return _kept(in_parts(_usable(ratings), ratings.count(), "user_id"))
 
 
 def rating_quarantine(ratings: DataFrame) -> DataFrame:

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from ratinglab.operators import similar
+from pyspark.sql import functions as F
+
+from ratinglab.operators import parts, similar
+from ratinglab.operators.clean import clean_ratings
 from ratinglab.operators.prepare import enrich_ratings, tidy_ratings, with_tidy_title
 
 
+def test_cleaning_uses_more_tasks_for_more_ratings(spark, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS", 100)
+    ratings = spark.range(4000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("movie_id"), F.lit(3.5).alias("rating"), F.col("id").alias("rated_at"))
+    usable = clean_ratings(ratings)
+    assert usable.rdd.getNumPartitions() == 40 and usable.count() == 4000
+
+
 def test_products_of_movies_use_more_tasks_for_more_pairs(spark, monkeypatch):
     rows = [(u, m, float(1 + (u * m) % 5)) for u in range(40) for m in range(10)]
     train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
