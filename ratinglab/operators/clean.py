@@ -5,8 +5,9 @@ rows of one (user, movie) pair the newest wins: latest ``rated_at`` (NULL
 oldest), then the highest rating. Every other row is quarantined with a
 reason, so that the log always equals kept rows plus quarantined rows.
 
-The usable rows of a user meet in one of many parts of bounded size, so a task
-keeps a bounded number of pairs in memory. For the quarantine copies of a row
+The usable rows of a movie, or of a user's share of a very popular one, meet in one
+of many parts of bounded size, so a task keeps a bounded number of pairs in memory and
+a join with the catalogue needs no further shuffle. For the quarantine copies of a row
 are counted before any shuffle, so a flood of repeated rows costs one small
 partial aggregate.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions import is_valid_rating
 from ratinglab.operators.copies import expand_copies
-from ratinglab.operators.parts import in_parts
+from ratinglab.operators.popular import PLACE, deal_by_movie
 
 KEY = ["user_id", "movie_id"]
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -36,15 +37,17 @@ def _kept(usable: DataFrame) -> DataFrame:
     Time and rating are compared as one number, the rating's tenths in its last two digits. Unlike the
     largest struct, the largest number of each pair is found by hashing, without sorting the log.
     """
+    key = [*KEY, PLACE] if PLACE in usable.columns else KEY
     no_time = F.lit(NO_TIME).cast("decimal(20,0)")
     time = F.coalesce(F.col("rated_at").cast("decimal(20,0)"), no_time)
     tenths = (F.col("rating") * 10).cast("decimal(2,0)")
-    best = usable.groupBy(*KEY).agg(F.max(time * F.lit(100).cast("decimal(3,0)") + tenths).alias("best"))
+    best = usable.groupBy(*key).agg(F.max(time * F.lit(100).cast("decimal(3,0)") + tenths).alias("best"))
     newest = F.floor(F.col("best") / F.lit(100).cast("decimal(3,0)"))
     return best.select(
         *KEY,
         ((F.col("best") - newest * 100) / 10).cast("double").alias("rating"),
         F.when(newest != no_time, newest.cast("bigint")).alias("rated_at"),
+        *key[len(KEY):],
     )
 
 
@@ -53,9 +56,12 @@ def _counted(ratings: DataFrame) -> DataFrame:
     return _usable(ratings).groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def clean_ratings(ratings: DataFrame) -> DataFrame:
-    """One usable row per (user_id, movie_id): the newest, then the highest rating."""
-    return _kept(in_parts(_usable(ratings), ratings.count(), "user_id"))
+def clean_ratings(ratings: DataFrame, popular: list[int] | None = None) -> DataFrame:
+    """One usable row per (user_id, movie_id): the newest, then the highest rating.
+
+    With a list of ``popular`` movies the rows also keep their place for :func:`~ratinglab.operators.popular.join_movies`.
+    """
+    return _kept(deal_by_movie(_usable(ratings), ratings.count(), popular or []))
 
 
 def rating_quarantine(ratings: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.operators.approx import frequent_items
+from ratinglab.operators.parts import in_parts
 
 SHARE = 0.01
 PLACES = 32
+PLACE = "_place"
 
 
 def popular_movies(ratings: DataFrame) -> list[int]:
@@ -28,6 +30,16 @@ def place(popular: list[int]) -> Column:
     return F.when(F.col("movie_id").isin(popular), own).otherwise(F.lit(0))
 
 
+def deal_by_movie(ratings: DataFrame, work: int, popular: list[int]) -> DataFrame:
+    """``ratings`` in parts of a bounded size, dealt out as :func:`join_movies` needs them, so that it moves none again.
+
+    With ``popular`` movies the rows keep their place in a column ``PLACE``, which the join drops.
+    """
+    if not popular:
+        return in_parts(ratings, work, "movie_id")
+    return in_parts(ratings.withColumn(PLACE, place(popular)), work, "movie_id", PLACE)
+
+
 def join_movies(ratings: DataFrame, movies: DataFrame, popular: list[int], how: str = "left") -> DataFrame:
     """``ratings`` joined with ``movies`` on movie_id; those of each ``popular`` movie are dealt to ``PLACES`` places by user.
 
@@ -36,5 +48,6 @@ def join_movies(ratings: DataFrame, movies: DataFrame, popular: list[int], how:
     if not popular:
         return ratings.join(movies, "movie_id", how)
     copies = F.when(F.col("movie_id").isin(popular), F.sequence(F.lit(0), F.lit(PLACES - 1))).otherwise(F.array(F.lit(0)))
-    spread = movies.withColumn("_place", F.explode(copies))
-    return ratings.withColumn("_place", place(popular)).join(spread, ["movie_id", "_place"], how).drop("_place")
+    spread = movies.withColumn(PLACE, F.explode(copies))
+    placed = ratings if PLACE in ratings.columns else ratings.withColumn(PLACE, place(popular))
+    return placed.join(spread, ["movie_id", PLACE], how).drop(PLACE)

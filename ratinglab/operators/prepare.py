@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions import epoch_year, title_and_year
-from ratinglab.operators.popular import join_movies
+from ratinglab.operators.popular import PLACE, join_movies
 
 NO_GENRES = "(no genres listed)"
 GENRE_SEPARATOR = r"\|"
@@ -23,7 +23,7 @@ def enrich_ratings(usable: DataFrame, movies: DataFrame, popular: list[int] | No
     more = [c for c in movies.columns if c not in ("movie_id", "title", "genres")]
     catalogue = movies.select("movie_id", "title", "genres", *more)
     first = ["user_id", "movie_id", "rating", "rated_at"]
-    others = [c for c in usable.columns if c not in first]
+    others = [c for c in usable.columns if c not in (*first, PLACE)]
     return join_movies(usable, catalogue, popular or []).select(*first, "title", "genres", *more, *others)
 
 

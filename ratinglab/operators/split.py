@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions import hex_digest
+from ratinglab.session import materialize
 
 KEY = ["user_id", "movie_id"]
 QUANTILE_PROBS = [0.25, 0.5, 0.75]
@@ -147,22 +148,25 @@ def cold_start_split(flagged: DataFrame) -> DataFrame:
     ``held_out`` false move back to train, so validation keys are always known.
 
     Adds ``split`` ('train' or 'validation') and ``cold_reason`` (NULL, 'user',
-    'movie' or 'both') for the rows moved back. The per-key flags are
-    aggregates (one row per user or movie), so hot keys are combined
-    map-side; only the held-out tenth of the rows is joined to them.
+    'movie' or 'both') for the rows moved back. Only the held-out tenth of
+    the rows is joined, with the few users and movies that are unseen; these
+    are stored first, so that Spark knows how few they are.
     """
-    seen_user = flagged.groupBy("user_id").agg(F.max(~F.col("held_out")).alias("user_seen"))
-    seen_movie = flagged.groupBy("movie_id").agg(F.max(~F.col("held_out")).alias("movie_seen"))
+
+    def unseen(key: str, name: str) -> DataFrame:
+        keys = flagged.groupBy(key).agg(F.min("held_out").alias(name)).where(name)
+        return materialize(keys, name)
+
     kept = flagged.where(~F.col("held_out")).withColumns(
         {"split": F.lit("train"), "cold_reason": F.lit(None).cast("string")}
     )
-    held = flagged.where(F.col("held_out")).join(seen_user, "user_id").join(seen_movie, "movie_id")
+    held = flagged.where(F.col("held_out")).join(unseen("user_id", "new_user"), "user_id", "left").join(unseen("movie_id", "new_movie"), "movie_id", "left")
     reason = (
-        F.when(~F.col("user_seen") & ~F.col("movie_seen"), F.lit("both"))
-        .when(~F.col("user_seen"), F.lit("user"))
-        .when(~F.col("movie_seen"), F.lit("movie"))
+        F.when(F.col("new_user") & F.col("new_movie"), F.lit("both"))
+        .when(F.col("new_user"), F.lit("user"))
+        .when(F.col("new_movie"), F.lit("movie"))
     )
     held = held.withColumn("cold_reason", reason).withColumn(
         "split", F.when(F.col("cold_reason").isNull(), F.lit("validation")).otherwise(F.lit("train"))
     )
-    return kept.unionByName(held.drop("user_seen", "movie_seen"))
+    return kept.unionByName(held.drop("new_user", "new_movie"))

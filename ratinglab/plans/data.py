@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.operators.clean import clean_ratings
+from ratinglab.operators.clean import RATING_COLUMNS, clean_ratings
 from ratinglab.operators.popular import popular_movies
 from ratinglab.operators.prepare import enrich_ratings, explode_genres, tidy_ratings, with_genre_weight, with_tidy_title
 from ratinglab.operators.split import cold_start_split, stratified_split
@@ -79,26 +79,29 @@ class RatingData:
                 _CACHE[key] = found
             return found
 
-    @property
-    def usable(self) -> DataFrame:
-        """Usable ratings: one valid row per (user_id, movie_id)."""
-        return self._once("usable", lambda: clean_ratings(self.ratings))
-
     @cached_property
     def popular(self) -> list[int]:
-        """The few movies whose ratings are too many for one task."""
-        return popular_movies(self.usable)
+        """The few movies whose ratings are too many for one task, told from the whole log."""
+        return popular_movies(self.ratings)
 
     @property
-    def flagged(self) -> DataFrame:
-        """Enriched usable ratings with ``stratum``, ``held_out``, ``split`` and ``cold_reason``."""
+    def enriched(self) -> DataFrame:
+        """Usable ratings with their movie's title and genres; both need the log dealt out by movie, which is done once."""
 
         def build() -> DataFrame:
-            # titles and genres join last, so that they are shuffled and stored once
-            flagged = cold_start_split(stratified_split(self.usable, HOLDOUT_FRACTION, SPLIT_SEED))
-            return enrich_ratings(flagged, with_tidy_title(self.movies), self.popular)
+            return enrich_ratings(clean_ratings(self.ratings, self.popular), with_tidy_title(self.movies), self.popular)
+
+        return self._once("usable", build)
 
-        return self._once("split", build)
+    @property
+    def usable(self) -> DataFrame:
+        """Usable ratings: one valid row per (user_id, movie_id)."""
+        return self.enriched.select(*RATING_COLUMNS)
+
+    @property
+    def flagged(self) -> DataFrame:
+        """Enriched usable ratings with ``stratum``, ``held_out``, ``split`` and ``cold_reason``."""
+        return self._once("split", lambda: cold_start_split(stratified_split(self.enriched, HOLDOUT_FRACTION, SPLIT_SEED)))
 
     @property
     def split(self) -> DataFrame:
