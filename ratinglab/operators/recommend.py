@@ -19,9 +19,9 @@ from ratinglab.session import materialize
 
 
 def recommend(
-    train: DataFrame, mu: float, movie: DataFrame, user: DataFrame, n: int = 10
+    train: DataFrame, mu: float, movie: DataFrame, user: DataFrame, n: int = 10, only: DataFrame | None = None
 ) -> DataFrame:
-    """(user_id, rank, movie_id, predicted): the n best unrated movies of every train user.
+    """(user_id, rank, movie_id, predicted): the n best unrated movies of every train user, or of those in ``only``.
 
     ``movie`` has (movie_id, b_i) and ``user`` (user_id, b_u). Near-equal
     effects (within 1e-9) go to the smaller movie_id.
@@ -29,7 +29,10 @@ def recommend(
     ranked = global_rank(
         movie.select("movie_id", "b_i"), [F.round("b_i", 9).desc(), F.col("movie_id").asc()], "movie_rank"
     )
-    users = materialize(train.groupBy("user_id").agg(F.count(F.lit(1)).alias("m")), "users")
+    counted = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("m"))
+    if only is not None:
+        counted = counted.join(only.select("user_id").distinct(), "user_id", "left_semi")
+    users = materialize(counted, "users")
     reach = (users.agg(F.max("m")).first()[0] or 0) + n
     first = materialize(ranked.where(F.col("movie_rank") <= reach), "first-movies")
     met = train.select("user_id", "movie_id").join(first.select("movie_id", "movie_rank"), "movie_id")
@@ -52,9 +55,8 @@ def most_rated_unseen(train: DataFrame, users: DataFrame, n: int = 10) -> DataFr
     As with :func:`recommend`, users without any train rating get no list.
     """
     counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("b_i"))
-    rated = train.join(users.select("user_id").distinct(), "user_id", "left_semi")
     no_effect = users.select("user_id", F.lit(0.0).alias("b_u")).limit(0)
-    return recommend(rated, 0.0, counts, no_effect, n).select("user_id", "rank", "movie_id")
+    return recommend(train, 0.0, counts, no_effect, n, only=users).select("user_id", "rank", "movie_id")
 
 
 def score_lists(lists: dict[str, DataFrame], liked: DataFrame) -> DataFrame:
@@ -62,15 +64,17 @@ def score_lists(lists: dict[str, DataFrame], liked: DataFrame) -> DataFrame:
 
     Returns ``list``, ``users`` (with a liked movie), ``liked`` (pairs), ``hits`` (liked pairs on the user's list),
     ``hit_rate`` (users with a hit), ``recall`` (hits of all liked pairs) and ``mean_reciprocal_rank`` (of each
-    user's first hit, 0 without one). The last three are NULL if nobody likes a movie.
+    user's first hit, 0 without one). The last three are NULL if nobody likes a movie. Each list is read twice, so it
+    should be a stored table: lists share a few movies, and only the likes of these are joined with the lists.
     """
     spark = liked.sparkSession
     total = liked.agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("liked")).first()
-    listed = None
+    hits = None
     for name, rows in lists.items():
-        rows = rows.select(F.lit(name).alias("list"), "user_id", "rank", "movie_id")
-        listed = rows if listed is None else listed.unionByName(rows)
-    per_user = listed.join(liked, ["user_id", "movie_id"]).groupBy("list", "user_id").agg(F.count(F.lit(1)).alias("hits"), F.min("rank").alias("first"))
+        near = materialize(liked.join(rows.select("movie_id").distinct(), "movie_id", "left_semi"), "liked")
+        found = rows.join(near, ["user_id", "movie_id"]).select(F.lit(name).alias("list"), "user_id", "rank")
+        hits = found if hits is None else hits.unionByName(found)
+    per_user = hits.groupBy("list", "user_id").agg(F.count(F.lit(1)).alias("hits"), F.min("rank").alias("first"))
     found = per_user.groupBy("list").agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("hit_users"), F.sum(1 / F.col("first")).alias("reciprocal"))
     names = spark.createDataFrame([(n, total["users"], total["liked"]) for n in lists], "list string, users bigint, liked bigint")
     scored = names.join(found, "list", "left").na.fill(0, ["hits", "hit_users", "reciprocal"])

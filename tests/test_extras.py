@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from ratinglab.operators import approx, effects as fx
-from ratinglab.operators.recommend import recommend
+from ratinglab.operators.recommend import most_rated_unseen, recommend
 from ratinglab.operators.tuning import cross_validate, penalized_effects
 
 RNG = np.random.default_rng(7)
@@ -147,3 +147,11 @@ def test_recommendations_do_not_deal_out_every_rating(spark, large_joins):
     df = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(8) for m in range(8)], "user_id long, movie_id long, rating double")
     model = fx.fit_effects(df, ("movie", "user"))
     assert "user_id, movie_id" not in shuffle_keys(recommend(df, model.mu, model.movie, model.user, n=3))
+
+
+def test_lists_of_the_most_rated_movies_deal_out_no_ratings_of_other_movies(spark, large_joins):
+    df = spark.createDataFrame([(u, m, 3.0) for u in range(8) for m in range(u + 1)], "user_id long, movie_id long, rating double")
+    lists = most_rated_unseen(df, df.select("user_id").where("user_id < 4"), 2)
+    assert {r["user_id"] for r in lists.collect()} == {0, 1, 2, 3}
+    # users are told before their ratings are read, so no rating is compared with them
+    assert "LeftSemi" not in lists._jdf.queryExecution().optimizedPlan().toString()
